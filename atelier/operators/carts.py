@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from atelier.functions import text as X
 from atelier.functions.money import checkout_totals, line_discount, sale_price
 from atelier.functions.sequence import asof_next, asof_previous, number_rows
-from atelier.operators.common import count_by, with_scalars, zero_if_null
+from atelier.operators.common import count_by, join_null_safe, with_scalars, zero_if_null
+
+# Closing seq given to a guest span that no login has closed yet.
+OPEN_SPAN = (1 << 62) - 1
 
 CART_COLUMNS = ["id", "user_id", "product_id", "selected_size", "quantity", "created_at"]
 
@@ -466,15 +469,17 @@ def guest_lines(requests: DataFrame) -> DataFrame:
     logins = requests.filter((F.col("op") == "login") & F.col("session_id").isNotNull()).select(
         "seq", "session_id"
     )
+    # An open span gets a sentinel closing seq so it joins like any other key.
+    open_span = F.lit(OPEN_SPAN).cast("bigint")
     ev = asof_next(ev, logins, ["session_id"], [], name="_login").withColumn(
-        "login_seq", F.col("_login.seq")
+        "login_seq", F.coalesce(F.col("_login.seq"), open_span)
     ).drop("_login")
     key = ["session_id", "login_seq", "product_id"]
     is_insert = F.col("op").isin("guest_add", "guest_quick_add")
     marks = ev.groupBy(*key).agg(F.max(F.when(F.col("op") == "guest_delete", F.col("seq"))).alias("_del"))
-    live = ev.join(marks, key, "left").filter(F.col("_del").isNull() | (F.col("seq") > F.col("_del")))
+    live = join_null_safe(ev, marks, key, "left").filter(F.col("_del").isNull() | (F.col("seq") > F.col("_del")))
     first = live.groupBy(*key).agg(F.min(F.when(is_insert, F.col("seq"))).alias("_ins"))
-    live = live.join(first, key).filter(F.col("_ins").isNotNull() & (F.col("seq") >= F.col("_ins")))
+    live = join_null_safe(live, first, key).filter(F.col("_ins").isNotNull() & (F.col("seq") >= F.col("_ins")))
     at_insert = F.col("seq") == F.col("_ins")
     size_sent = (
         (F.col("op") == "guest_add")
@@ -485,11 +490,12 @@ def guest_lines(requests: DataFrame) -> DataFrame:
     qty_sent = at_insert | ((F.col("op") == "guest_edit") & F.col("quantity").isNotNull())
     qty_val = F.when(F.col("op") == "guest_quick_add", F.lit(1)).otherwise(X.form_quantity("quantity"))
     changed = size_sent | qty_sent
-    return live.groupBy(*key).agg(
+    out = live.groupBy(*key).agg(
         F.max_by(F.struct(size_val.alias("v")), F.when(size_sent, F.col("seq")))["v"].alias("selected_size"),
         F.max_by(qty_val, F.when(qty_sent, F.col("seq"))).cast("int").alias("quantity"),
         F.max(F.when(changed, F.col("seq"))).alias("last_seq"),
     )
+    return out.withColumn("login_seq", F.when(F.col("login_seq") != open_span, F.col("login_seq")))
 
 
 def build_guest_carts(requests: DataFrame) -> DataFrame:

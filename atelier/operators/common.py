@@ -44,3 +44,10 @@ def paginate(df: DataFrame, order_by: Sequence[Column], page: int, size: int = 1
 
 def dedupe_pairs(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys).distinct()
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join where a null key matches a null key; the keys appear once, from the left."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
