@@ -243,8 +243,8 @@ def order_history(orders: DataFrame, order_items: DataFrame, products: DataFrame
     )
     return out.select(
         "user_id", "order_id", F.col("position").cast("int").alias("position"), "status", "total_payable",
-        "items", F.col("items")[0]["product_id"].alias("preview_product_id"),
-        F.col("items")[0]["name"].alias("preview_name"),
+        "items", F.get("items", 0)["product_id"].alias("preview_product_id"),
+        F.get("items", 0)["name"].alias("preview_name"),
     )
 
 

@@ -56,7 +56,9 @@ def archive_requests(spark: SparkSession, requests: DataFrame, path: str) -> Dat
         fresh = fresh.join(archived, "seq", "left_anti")
     except AnalysisException:
         pass
-    fresh.write.mode("append").partitionBy("day").parquet(path)
+    # Range partitioning on (day, seq) keeps each day's rows in few tasks, so
+    # the archive gets few files per day even when one day is very busy.
+    fresh.repartitionByRange("day", "seq").write.mode("append").partitionBy("day").parquet(path)
     return spark.read.schema(_archive_schema(requests)).parquet(path).select(*ARCHIVE_COLUMNS)
 
 
