@@ -16,6 +16,7 @@ from atelier.functions import text as X
 from atelier.functions.money import checkout_totals, line_discount, sale_price
 from atelier.functions.sequence import asof_next, asof_previous, number_rows
 from atelier.operators.common import count_by, join_null_safe, with_scalars, zero_if_null
+from atelier.session import checkpoint_root
 
 # Closing seq given to a guest span that no login has closed yet.
 OPEN_SPAN = (1 << 62) - 1
@@ -515,9 +516,16 @@ def merge_guest_carts(cart: DataFrame, requests: DataFrame) -> DataFrame:
     logins = requests.filter((F.col("op") == "login") & F.col("session_id").isNotNull()).select(
         F.col("seq").alias("login_seq"), "session_id", "user_id", F.col("ts").alias("created_at")
     )
-    merged = guest_lines(requests).filter(F.col("login_seq").isNotNull()).join(
-        logins, ["session_id", "login_seq"]
-    ).withColumn("_k", X.norm_key("selected_size"))
+    # The guest lines at each login feed two branches and the id numbering, so
+    # they are written once to the checkpoint folder instead of recomputed.
+    checkpoint_root(cart.sparkSession)
+    merged = (
+        guest_lines(requests)
+        .filter(F.col("login_seq").isNotNull())
+        .join(logins, ["session_id", "login_seq"])
+        .withColumn("_k", X.norm_key("selected_size"))
+        .checkpoint()
+    )
     held = cart.select("user_id", "product_id", X.norm_key("selected_size").alias("_k")).filter(
         F.col("_k").isNotNull()
     ).distinct()
