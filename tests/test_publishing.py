@@ -49,13 +49,15 @@ def test_checkout_publish_restart_never_places_twice(spark, shop, tmp_path):
     store, v1 = checkout.place_checkouts(spark, shop.root, store_root)
     placed = store.read(v1, "headers").count()
     assert placed > 0
-    orders = store.read(v1, "orders")
+    orders = checkout.all_orders(store, shop)
     assert orders.count() == shop.orders.count() + placed
     assert orders.select("order_id").distinct().count() == orders.count()
     store, v2 = checkout.place_checkouts(spark, shop.root, store_root)
     assert v2 == v1 + 1
     assert store.read(v2, "headers").count() == 0
-    assert store.read(v2, "orders").count() == orders.count()
+    assert checkout.all_orders(store, shop).count() == orders.count()
+    items = checkout.all_order_items(store, shop)
+    assert items.select("id").distinct().count() == items.count()
 
 
 def test_archive_rerun_adds_nothing(spark, shop, tmp_path):
