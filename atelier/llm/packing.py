@@ -29,8 +29,8 @@ from atelier.llm.words import save
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-SMALL = 96
-GROUPS = 128
+SMALL = 512
+GROUPS = 512
 NUMBERED_TOGETHER = 50_000
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
