@@ -30,7 +30,7 @@ ORDERS, LANDMARKS, BLOCK = 4, 256, 2048
 # The descent ends when a round replaces no more than this share of the edges.
 SETTLED = 0.05
 ENTRIES = 64
-BEAM, STEP = 64, 16
+BEAM, STEP = 192, 64
 QUERY_EVERY = 20
 
 _EDGE = "a long, b long, score float"
