@@ -248,15 +248,30 @@ def _hub_pairs(sets: DataFrame) -> DataFrame:
     return inside.union(across).filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _open_pairs(sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a prefix shingle but no component yet."""
+def _open_places(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Prefix shingles that lie in several components, with the sets that hold them."""
     named = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    places = named.select("set_id", "size", F.coalesce("component", "set_id").alias("component"), F.explode("prefix").alias("shingle"))
+    places = named.select("set_id", "size", F.coalesce("component", "set_id").alias("component"), "prefix", F.explode("prefix").alias("shingle"))
     ends = places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_places = places.join(ends.filter("low <> high").select("shingle"), "shingle")
-    a = open_places.select("shingle", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("in_a"))
-    b = open_places.select("shingle", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("in_b"))
-    return a.join(b, "shingle").filter("a < b and in_a <> in_b").filter(_near_in_size("size_a", "size_b")).select("a", "b").distinct()
+    return places.join(ends.filter("low <> high").select("shingle"), "shingle")
+
+
+def _open_hub_pairs(places: DataFrame, turn: int) -> DataFrame:
+    """Each set with one set of another component for each of its open shingles; other ones every turn."""
+    rank = F.xxhash64("set_id", "shingle", F.lit(turn))
+    hub = F.min(F.struct(rank.alias("rank"), "set_id", "size", "component")).alias("hub")
+    near = places.join(places.groupBy("shingle").agg(hub), "shingle").filter("component <> hub.component")
+    pairs = near.filter(_near_in_size("size", "hub.size")).select("set_id", F.col("hub.set_id").alias("other"))
+    return pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
+
+
+def _open_pairs(places: DataFrame) -> DataFrame:
+    """All pairs that share a prefix shingle but no component, each at the smallest shingle they share."""
+    side = lambda x: places.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "component", "prefix")])
+    apart = (F.col("set_id_a") < F.col("set_id_b")) & (F.col("component_a") != F.col("component_b")) & _near_in_size("size_a", "size_b")
+    once = F.array_min(F.array_intersect("prefix_a", "prefix_b")) == F.col("a.shingle")
+    pairs = side("a").alias("a").join(side("b").alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & apart & once)
+    return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
 
 
 def similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -273,9 +288,20 @@ def similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     sets = save(spark, candidate_sets(docs, named), "shingle-prefixes")
     links = save(spark, _linked(_hub_pairs(sets), sets), "hub-links")
     components = connected_components(links)
-    more = save(spark, _linked(_open_pairs(sets, components), sets), "open-links")
-    if more.head(1):
-        components = connected_components(more.union(components.select("node", "component")))
+    hubs, turn = True, 0
+    while True:
+        # hubs join large groups in a few turns; all pairs still open follow
+        places = save(spark, _open_places(sets, components), "open-shingles")
+        pairs = _open_hub_pairs(places, turn) if hubs else _open_pairs(places)
+        more = save(spark, _linked(pairs, sets), "open-links")
+        if more.head(1):
+            components = connected_components(more.union(components.select("node", "component")))
+        elif hubs:
+            hubs = False
+            continue
+        if not hubs:
+            break
+        turn += 1
     full = named.filter("n_shingles > 0").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     full = full.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
     least = full.groupBy("component").agg(F.min("doc_id").alias("component_id"))
