@@ -17,8 +17,15 @@ ADDRESS_FORM = (
     "struct<name:string,phone:string,email:string,pincode:string,address:string,locality:string,"
     "city:string,state:string,address_type:string,checkbox:string>"
 )
-# Email shape: one '@', no white space, a local part, and a dotted domain.
-EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+[.][^@\s]+$"
+
+
+def is_email(email) -> F.Column:
+    """Exactly one ``@`` after a non-empty part, a dot inside what follows it, and no white space at all."""
+    parts = F.split(email, "@")
+    host = F.get(parts, F.lit(1))
+    inside = F.substr(host, F.lit(2), F.greatest(F.char_length(host) - 2, F.lit(0)))
+    shape = (F.size(parts) == 2) & (F.get(parts, F.lit(0)) != "") & F.contains(inside, F.lit("."))
+    return F.coalesce(shape & ~email.rlike(r"(?U)\s"), F.lit(False))
 
 
 def _ts(as_of: str) -> F.Column:
@@ -100,7 +107,7 @@ def validate_signups(requests: DataFrame, users: DataFrame) -> DataFrame:
     the rest fail, so the sequential rule is one aggregate.
     """
     s = signups(requests).withColumn("_e", X.norm_key("email"))
-    shape = F.coalesce(F.col("email").rlike(EMAIL_SHAPE), F.lit(False))
+    shape = is_email(F.col("email"))
     pw = (F.col("provider") == "local") & ~F.coalesce(F.col("password_length").between(6, 16), F.lit(False))
     s = s.withColumn("_rule", F.when(~shape, F.lit("bad_email")).when(pw, F.lit("bad_password")))
     known = users.select(X.norm_key("email").alias("_e")).distinct().withColumn("_known", F.lit(True))

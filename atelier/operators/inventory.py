@@ -85,7 +85,7 @@ def stock_count_forms(requests: DataFrame) -> DataFrame:
     return (
         requests.filter(F.col("op") == "stock_count")
         .withColumn("form", F.from_json("payload", "map<string,string>"))
-        .filter(F.col("form").isNotNull() & F.col("payload").startswith("{"))
+        .filter(F.col("form").isNotNull() & F.col("payload").rlike(r"^\s*\{"))
     )
 
 
