@@ -10,7 +10,8 @@ Documents of a source are dealt into blocks of bounded size. In a block each
 step moves three probabilities until one is settled, and at most two stay
 open. The open ones of all blocks form the next, far smaller, round. A dozen
 documents of different lengths stay out of a source's last flight; with the
-two left open they land where words and documents come nearest to the target.
+two left open they land where words and documents come nearest to the target,
+and one exchange of two documents closes what a long one may leave.
 """
 
 from __future__ import annotations
@@ -97,6 +98,21 @@ def _land(block: pd.DataFrame) -> pd.DataFrame:
     # within a thousandth of the words, the number of documents decides
     best = np.lexsort((words_off, np.round(rows_off), np.round(words_off, 3)))[0]
     block.loc[rest, "chance"] = ends[best].astype(float)
+    return _exchange(block, (block["words"] * block["chance"]).sum() - expected)
+
+
+def _exchange(block: pd.DataFrame, over: float) -> pd.DataFrame:
+    """Swap one taken and one free document if that brings the words nearer to the expected total."""
+    taken, free = block[block["chance"] == 1], block[block["chance"] == 0].sort_values(["words", "key"])
+    # a source taken at a whole rate has nothing to swap
+    if not over or taken.empty or free.empty:
+        return block
+    want, have = taken["words"].to_numpy() - over, free["words"].to_numpy()
+    place = np.clip(np.searchsorted(have, want), 0, len(have) - 1)
+    off = np.abs(have[place] - want)
+    best = int(off.argmin())
+    if off[best] < abs(over):
+        block.loc[taken.index[best], "chance"], block.loc[free.index[place[best]], "chance"] = 0.0, 1.0
     return block
 
 

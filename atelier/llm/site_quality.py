@@ -22,7 +22,7 @@ from atelier.llm.words import hash_words, save
 FEATURES = 1 << 18
 # The classifier is fitted on at most so many labelled documents, those with the smallest hashes.
 LABELLED_DOCUMENTS = 20_000
-STEPS, PENALTY = 150, 1e-5
+STEPS, PENALTY, STEP = 300, 1e-6, 2.0
 # Documents' worth of evidence that the level above counts for.
 PRIOR_DOCUMENTS = 50.0
 
@@ -49,7 +49,7 @@ def _margins(weights: np.ndarray, flat: np.ndarray, rows: np.ndarray, counts: np
 
 
 def fit_words(sample: pd.DataFrame) -> np.ndarray:
-    """Logistic regression with per-weight step sizes; rows hold ``good`` (0 or 1) and ``features``.
+    """Logistic regression by accelerated gradient descent; rows hold ``good`` (0 or 1) and ``features``.
 
     The last weight is the bias. Without rows of both kinds only the bias is
     set, toward the kind there is.
@@ -63,12 +63,14 @@ def fit_words(sample: pd.DataFrame) -> np.ndarray:
     flat, rows = np.concatenate(sample["features"].to_list()).astype(np.int64), np.repeat(np.arange(len(good)), counts)
     # both kinds weigh the same, however rare one is
     share = np.where(good == 1, 0.5 / good.sum(), 0.5 / (1 - good).sum())
-    scale, squares = 1 / np.sqrt(np.maximum(counts, 1)), np.full(FEATURES + 1, 1e-12)
-    for _ in range(STEPS):
-        error = share * (1 / (1 + np.exp(-_margins(weights, flat, rows, counts))) - good)
-        slope = np.append(np.bincount(flat, (error * scale)[rows], minlength=FEATURES), error.sum()) + PENALTY * weights
-        squares += slope * slope
-        weights -= 0.5 * slope / np.sqrt(squares)
+    scale, before = 1 / np.sqrt(np.maximum(counts, 1)), weights
+    for step in range(STEPS):
+        ahead = weights + step / (step + 3) * (weights - before)
+        error = share * (1 / (1 + np.exp(-_margins(ahead, flat, rows, counts))) - good)
+        slope = np.append(np.bincount(flat, (error * scale)[rows], minlength=FEATURES), error.sum()) + PENALTY * ahead
+        before, weights = weights, ahead - STEP * slope
+    # back from equal weights to the share of good examples
+    weights[-1] += np.log(good.mean() / (1 - good.mean()))
     return weights
 
 
