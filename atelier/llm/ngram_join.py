@@ -251,7 +251,7 @@ def _hub_pairs(sets: DataFrame) -> DataFrame:
 def _open_places(sets: DataFrame, components: DataFrame) -> DataFrame:
     """Prefix shingles that lie in several components, with the sets that hold them."""
     named = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    places = named.select("set_id", "size", F.coalesce("component", "set_id").alias("component"), "prefix", F.explode("prefix").alias("shingle"))
+    places = named.select("set_id", "size", F.coalesce("component", "set_id").alias("component"), F.explode("prefix").alias("shingle"))
     ends = places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return places.join(ends.filter("low <> high").select("shingle"), "shingle")
 
@@ -266,12 +266,11 @@ def _open_hub_pairs(places: DataFrame, turn: int) -> DataFrame:
 
 
 def _open_pairs(places: DataFrame) -> DataFrame:
-    """All pairs that share a prefix shingle but no component, each at the smallest shingle they share."""
-    side = lambda x: places.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "component", "prefix")])
+    """All pairs that share a prefix shingle but no component."""
+    side = lambda x: places.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "component")])
     apart = (F.col("set_id_a") < F.col("set_id_b")) & (F.col("component_a") != F.col("component_b")) & _near_in_size("size_a", "size_b")
-    once = F.array_min(F.array_intersect("prefix_a", "prefix_b")) == F.col("a.shingle")
-    pairs = side("a").alias("a").join(side("b").alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & apart & once)
-    return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+    pairs = side("a").join(side("b"), "shingle").filter(apart)
+    return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
