@@ -13,8 +13,8 @@ leave the join at once.
    are not gathered by range. Such an order never changes the result.
 3. Sets of equal size and prefix form a group. Groups are compared with a few
    hubs first, then all sets that share a prefix shingle but no component yet
-   are compared. Pairs inside a component are not made, as they cannot
-   change it.
+   are compared, where enough shingles follow the shared one. Pairs inside a
+   component are not made, as they cannot change it.
 4. All comparisons are exact set intersections.
 
 The shingles are 48-bit hashes within a pair of sets.
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.components import connected_components
@@ -40,6 +40,8 @@ SAMPLE_SETS, COMMON_SHARE = 2000, 0.01
 RANGE_SHINGLES = 2_000_000
 # Groups are first compared with one hub for each of the so many smallest hashes among their shared shingles.
 HUBS = 8
+# Hubs go on joining components while a turn links more than this share of the sets; all pairs still open follow.
+MERGED_SHARE = 0.01
 
 _TOKEN = np.uint64((1 << 48) - 1)
 _EVERYWHERE = np.uint32(0xFFFFFFFF)
@@ -248,28 +250,43 @@ def _hub_pairs(sets: DataFrame) -> DataFrame:
     return inside.union(across).filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _can_link(left: Column, sizes: Column) -> Column:
+    """Whether two sets that have at most ``left`` shingles in common may reach the threshold."""
+    return (100 + SIMILARITY) * left >= SIMILARITY * sizes
+
+
 def _open_places(sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Prefix shingles that lie in several components, with the sets that hold them."""
+    """Prefix shingles that lie in several components, with the sets that hold them.
+
+    ``left`` counts the shingles of a set from that place on. Two sets have no
+    more than that in common if this is the first shingle that they share. A
+    set whose place leaves too few for a partner of its own size only meets
+    smaller ones, so it is not ``early``, and a shingle without early places is closed.
+    """
     named = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    places = named.select("set_id", "size", F.coalesce("component", "set_id").alias("component"), F.explode("prefix").alias("shingle"))
-    ends = places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return places.join(ends.filter("low <> high").select("shingle"), "shingle")
+    component = F.coalesce("component", "set_id").alias("component")
+    places = named.select("set_id", "size", component, F.size("shared").alias("n"), F.posexplode("prefix").alias("k", "shingle"))
+    places = places.withColumn("left", F.col("n") - F.col("k")).withColumn("early", _can_link(F.col("left"), 2 * F.col("size"))).drop("n", "k")
+    ends = places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("early").alias("early"))
+    return places.join(ends.filter("early and low <> high").select("shingle"), "shingle")
 
 
 def _open_hub_pairs(places: DataFrame, turn: int) -> DataFrame:
-    """Each set with one set of another component for each of its open shingles; other ones every turn."""
+    """Each set with one early set of another component for each of its open shingles; other ones every turn."""
     rank = F.xxhash64("set_id", "shingle", F.lit(turn))
-    hub = F.min(F.struct(rank.alias("rank"), "set_id", "size", "component")).alias("hub")
-    near = places.join(places.groupBy("shingle").agg(hub), "shingle").filter("component <> hub.component")
-    pairs = near.filter(_near_in_size("size", "hub.size")).select("set_id", F.col("hub.set_id").alias("other"))
+    hub = F.min(F.struct(rank.alias("rank"), "set_id", "size", "component", "left")).alias("hub")
+    near = places.join(places.filter("early").groupBy("shingle").agg(hub), "shingle").filter("component <> hub.component")
+    near = near.filter(_can_link(F.least("left", "hub.left"), F.col("size") + F.col("hub.size")))
+    pairs = near.select("set_id", F.col("hub.set_id").alias("other"))
     return pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
 
 
 def _open_pairs(places: DataFrame) -> DataFrame:
-    """All pairs that share a prefix shingle but no component."""
-    side = lambda x: places.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "component")])
-    apart = (F.col("set_id_a") < F.col("set_id_b")) & (F.col("component_a") != F.col("component_b")) & _near_in_size("size_a", "size_b")
-    pairs = side("a").join(side("b"), "shingle").filter(apart)
+    """All pairs of an early place and one in a set as large or larger that share a shingle but no component."""
+    side = lambda rows, x: rows.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "component", "left")])
+    ordered = F.struct("size_a", "set_id_a") < F.struct("size_b", "set_id_b")
+    near = _can_link(F.least("left_a", "left_b"), F.col("size_a") + F.col("size_b"))
+    pairs = side(places.filter("early"), "a").join(side(places, "b"), "shingle").filter(ordered & near & (F.col("component_a") != F.col("component_b")))
     return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
 
 
@@ -287,20 +304,14 @@ def similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     sets = save(spark, candidate_sets(docs, named), "shingle-prefixes")
     links = save(spark, _linked(_hub_pairs(sets), sets), "hub-links")
     components = connected_components(links)
-    hubs, turn = True, 0
-    while True:
-        # hubs join large groups in a few turns; all pairs still open follow
+    total, found, turn = sets.count(), math.inf, 0
+    while found > MERGED_SHARE * total:
         places = save(spark, _open_places(sets, components), "open-shingles")
-        pairs = _open_hub_pairs(places, turn) if hubs else _open_pairs(places)
-        more = save(spark, _linked(pairs, sets), "open-links")
-        if more.head(1):
-            components = connected_components(more.union(components.select("node", "component")))
-        elif hubs:
-            hubs = False
-            continue
-        if not hubs:
-            break
-        turn += 1
+        more = save(spark, _linked(_open_hub_pairs(places, turn), sets), "open-links")
+        components = connected_components(more.union(components.select("node", "component")))
+        found, turn = more.count(), turn + 1
+    more = _linked(_open_pairs(save(spark, _open_places(sets, components), "open-shingles")), sets)
+    components = connected_components(more.union(components.select("node", "component")))
     full = named.filter("n_shingles > 0").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     full = full.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
     least = full.groupBy("component").agg(F.min("doc_id").alias("component_id"))
