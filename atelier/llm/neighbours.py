@@ -141,9 +141,12 @@ def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:
-    """Each node's neighbours and the best of those that have it as theirs."""
-    back = _top(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"), "a", [F.desc("score"), "b"], DEGREE)
-    return graph.unionByName(back).groupBy("a", "b").agg(F.max("score").alias("score"))
+    """Each node's neighbours, and the best of those that have it as theirs but are not among them."""
+    own = graph.select("a", "b", "score", F.lit(True).alias("own"))
+    back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score", F.lit(False).alias("own"))
+    known = own.union(back).groupBy("a", "b").agg(F.max("score").alias("score"), F.max("own").alias("own"))
+    rank = F.row_number().over(Window.partitionBy("a", "own").orderBy(F.desc("score"), "b"))
+    return known.withColumn("_rank", rank).filter(F.col("_rank") <= DEGREE).select("a", "b", "score")
 
 
 def build_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
