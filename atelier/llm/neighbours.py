@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from atelier.llm.words import save
 
 NEIGHBOURS = 20
-DEGREE = 20
+DEGREE = 32
 # Nodes are first sorted by their nearest landmarks, several times with others.
 ORDERS, LANDMARKS, BLOCK = 4, 256, 2048
 # The descent ends when a round replaces no more than this share of the edges.
-SETTLED = 0.05
+SETTLED = 0.02
 ENTRIES = 64
 BEAM, STEP = 192, 64
 QUERY_EVERY = 20
