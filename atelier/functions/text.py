@@ -45,7 +45,7 @@ def _accent_table() -> tuple[str, str]:
     for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
         ch = chr(cp)
         base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-        if base != ch and len(base) == 1 and base.isascii() and base.isalpha():
+        if base != ch and len(base) == 1 and base.isalpha():
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)
@@ -58,7 +58,7 @@ def fold_accents(c: str | Column) -> Column:
 
 
 def _slug(c: str | Column, keep: str) -> Column:
-    s = fold_accents(c)
+    s = F.regexp_replace(fold_accents(c), r"[\s\p{Z}\x{FEFF}]", " ")
     # Letters without a decomposition that still have a plain spelling.
     s = F.replace(s, F.lit("ß"), F.lit("ss"))
     s = F.translate(s, "ø", "o")

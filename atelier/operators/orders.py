@@ -370,24 +370,22 @@ def export_rows(orders: DataFrame) -> DataFrame:
     )
 
 
+# Spaces stay as they are; null and empty text are both an empty field.
+_CSV = {
+    "header": False, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n",
+}
+
+
 def write_orders_csv(orders: DataFrame, path: str) -> None:
     """Write the order list as header-less CSV; fields with commas, quotes or breaks are quoted."""
-    (
-        export_rows(orders)
-        .write.mode("overwrite")
-        .option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", None)
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    export_rows(orders).write.mode("overwrite").options(**_CSV).csv(path)
 
 
 def read_csv_lines(spark, path: str) -> DataFrame:
-    """Read an exported CSV folder back as (order_id, line)."""
-    text = spark.read.text(path).select(F.col("value").alias("line"))
-    first = F.regexp_extract("line", r'^("(?:[^"]|"")*"|[^,]*)', 1)
-    inner = F.regexp_replace(first.substr(F.lit(2), F.length(first) - 2), '""', '"')
-    order_id = F.when(first.startswith('"'), inner).otherwise(first)
-    return text.select(order_id.alias("order_id"), "line")
+    """Read an exported CSV folder back as (order_id, line); a field may hold line breaks."""
+    fields = ["order_id", "user_id", "user_name", "status", "total_payable", "created_at"]
+    rows = spark.read.options(**_CSV, multiLine=True).schema(", ".join(f"{f} string" for f in fields)).csv(path)
+    quoted = lambda c: F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    spelled = [F.when(F.col(f).rlike('[,"\r\n]'), quoted(F.col(f))).otherwise(F.coalesce(f, F.lit(""))) for f in fields]
+    return rows.select("order_id", F.concat_ws(",", *spelled).alias("line"))

@@ -1,9 +1,11 @@
-"""Hand-worked edge cases of signups, stock counts, cart chains and late checkouts."""
+"""Hand-worked edge cases of signups, CSV exports, slugs, stock counts, cart chains and late checkouts."""
 
 from pyspark.sql import functions as F
 
+from atelier.functions.text import strict_slug
 from atelier.operators.customers import is_email
 from atelier.operators.inventory import stock_count_forms
+from atelier.operators.orders import read_csv_lines, write_orders_csv
 from atelier.plans.checkout import place_checkouts
 from atelier.sources.tables import Shop
 
@@ -13,7 +15,7 @@ def test_email_rule(spark):
     cases = {
         "a@b.c": True, "a.b@c.d.e": True, "a@b": False, "@b.c": False, "a@@b.c": False, "a@b@c.d": False, "a@.c": False,
         "a@b.": False, "a b@c.d": False, "a@b.c\n": False, "a@b. c": False, "": False, None: False,
-    }
+    }
     rows = spark.createDataFrame(list(cases.items()), "email string, want boolean")
     assert rows.filter(is_email(F.col("email")) != F.col("want")).collect() == []
 
@@ -23,6 +25,25 @@ def test_stock_count_may_begin_with_space(spark):
     assert [r.seq for r in stock_count_forms(rows).collect()] == [1]
 
 
+def test_csv_lines_keep_spaces_quotes_and_breaks(spark, tmp_path):
+    # made-up names for the test
+    names = {
+        "  Bob ": "  Bob ", "": "", None: "", "a,b": '"a,b"', 'the "x"': '"the ""x"""', "two\nlines": '"two\nlines"', "\r\n": '"\r\n"',
+        "#1": "#1", "back\\slash": "back\\slash",
+    }
+    rows = [(f"O{i}", i, name, None, None, None) for i, name in enumerate(names)]
+    schema = "order_id string, user_id long, user_name string, status string, total_payable decimal(18,2), created_at timestamp_ntz"
+    write_orders_csv(spark.createDataFrame(rows, schema), str(tmp_path / "out"))
+    got = {r.order_id: r.line for r in read_csv_lines(spark, str(tmp_path / "out")).collect()}
+    assert got == {f"O{i}": f"O{i},{i},{text},,," for i, text in enumerate(names.values())}
+
+
+def test_slug_letters_and_spaces(spark):
+    cases = {"sm\u01ffr": "smor", "\u01fdon": "aeon", "red\u00a0hat": "red-hat", " \u2003Caf\u00e9 & bar ": "cafe-and-bar"}
+    rows = spark.createDataFrame(list(cases.items()), "title string, want string")
+    assert {r.want: r.slug for r in rows.select("want", strict_slug("title").alias("slug")).collect()} == {w: w for w in cases.values()}
+
+
 def test_late_checkout_is_placed_once(spark, sf001, tmp_path, monkeypatch):
     complete = Shop.ops
     checkouts = Shop(spark, sf001).ops("checkout").filter("status = 'COMPLETED' and payload like '[{%}]'")
