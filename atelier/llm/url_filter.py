@@ -22,7 +22,7 @@ PRIOR_URLS = 20.0
 FEATURES = [
     "length", "depth", "digit_ratio", "entropy", "parameters", "host_length", "host_labels", "hyphens", "is_secure",
     "suffix_blocked", "suffix_seen",
-]
+]
 
 
 def split_url(url: Column) -> tuple[Column, Column]:

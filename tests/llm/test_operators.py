@@ -212,7 +212,7 @@ def test_url_rules_and_parts(spark):
     assert got == [
         ("a.example.net", "/en/1", "example.net/en/"), ("example.net", "/de/", "net/"), ("x.com", "", None), ("b.org", "/fr/2", "org/fr/"),
         ("", "", None), ("", "", None), ("net", "", None), ("notnet", "/", None),
-    ]
+    ]
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
