@@ -17,6 +17,11 @@ def _resized(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def _without_blank(cut: DataFrame) -> DataFrame:
+    """Leave out documents that lost all their words with the dropped lines."""
+    return _resized(cut.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -24,16 +29,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and documents that consist of nothing else."""
-    cut = line_templates.drop_recurring(docs)
-    return _resized(cut.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))).select(*docs.columns)
+    """Drop lines that recur in many documents, and documents that consist of nothing else.
+
+    Long lines that only a few documents share stay until near copies are
+    gone. Without them a near copy would be a fragment that resembles nothing.
+    """
+    return _without_blank(line_templates.drop_recurring(docs, long_documents=line_templates.MIN_DOCUMENTS)).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Long lines that different documents still share then stay in one of them.
+    """
     found = save(spark, ngram_join.similar_documents(docs), "near-copies")
     copies = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti")
+    return _without_blank(line_templates.drop_passages(kept)).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from atelier.llm import chat, line_templates, mixing, neighbours, ngram_join, packing, quality_rules, site_quality, token_scan, url_filter
 from atelier.llm import words as W
 from atelier.llm.tokens import VOCABULARY, encoder
@@ -135,6 +136,26 @@ def test_recurring_lines_stay_once(spark, empty):
     assert line_templates.drop_recurring(empty).count() == 0
 
 
+def test_long_lines_stay_in_one_document(spark):
+    rng = random.Random(8)
+    passage, short = sentence(rng, 55), sentence(rng, 8)
+    rows = [(i, f"{sentence(rng, 30)}\n{passage}\n{short}", None, None, None) for i in range(5)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: text if i == 0 else text.replace(f"\n{passage}", "") for i, text, *_ in rows}
+
+
+def test_pipeline_drops_passages_after_near_copies(spark):
+    rng = random.Random(9)
+    lines = [sentence(rng, 40) for _ in range(8)]
+    near = [*lines[:7], lines[7].rsplit(" ", 1)[0] + " edited"]
+    other = sentence(rng, 60)
+    rows = [(1, "\n".join(lines), None, None, None), (2, "\n".join(near), None, None, None), (3, f"{other}\n{lines[0]}", None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.drop_near_copies):
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == {1: rows[0][1], 3: other}
+
+
 def test_mix_meets_targets(spark, empty):
     rng = random.Random(1)
     rows = [(i, "w " * int(rng.paretovariate(1) * 20 % 3000), None, rng.choice("aaaabc"), None) for i in range(900)]
