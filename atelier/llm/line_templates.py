@@ -4,11 +4,12 @@ Lines are sorted into a tree of fixed depth, first by their number of words
 and then by their leading words, where a word holding a digit counts as a
 variable field. Under each leaf, a word that few lines share at its place is a
 variable field too, and what remains is the line's template. A template found
-in many documents is boilerplate. It is dropped everywhere but in the document
-with the smallest id, so no content is lost altogether.
+in many documents is boilerplate, and so is a line that many documents hold
+word for word, whatever fields it has. It is dropped everywhere but in the
+document with the smallest id, so no content is lost altogether.
 
 A long line hardly repeats by chance, so it is dropped in the same way as soon
-as two documents hold it word for word.
+as two documents hold it.
 
 Only lines under leaves that enough documents reach are spelled out in words.
 Every step is a grouped aggregate that is combined before the shuffle, so a
@@ -89,13 +90,13 @@ def drop_recurring(
 ) -> DataFrame:
     """Documents without the lines that recur, and ``n_dropped``, their number.
 
-    A line recurs if ``min_documents`` hold its template, or if it is long and
-    ``long_documents`` hold it word for word. A null or empty text and an empty
+    A line recurs if ``min_documents`` hold its template or the very line, or if
+    it is long and ``long_documents`` hold it. A null or empty text and an empty
     table stay as they are. Rows that repeat a document id are cut alike.
     Columns named ``n_dropped`` or ``_drop`` are replaced.
     """
     counts = _count_lines(docs, text)
-    repeated = counts.filter(F.col("is_long") & (F.col("n") >= long_documents))
+    repeated = counts.filter(F.col("n") >= F.when(F.col("is_long"), long_documents).otherwise(min_documents))
     found = find_templates(docs, counts, text, min_documents).select("leaf", "line", "first_id")
     # the first document of a template comes no later than that of one of its lines
     every = found.union(repeated.select("leaf", "line", "first_id")).groupBy("leaf", "line").agg(F.min("first_id").alias("first_id"))

@@ -144,6 +144,14 @@ def test_long_lines_stay_in_one_document(spark):
     assert got == {i: text if i == 0 else text.replace(f"\n{passage}", "") for i, text, *_ in rows}
 
 
+def test_equal_lines_recur_whatever_their_digits(spark):
+    # numbers made up for this test
+    phones = "Tel 555 0100 0101 Fax 555 0102"
+    rows = [(i, f"{i} 17 {i * i}\n{phones}", None, None, None) for i in range(12)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: text if i == 0 else text.split("\n")[0] for i, text, *_ in rows}
+
+
 def test_pipeline_drops_passages_after_near_copies(spark):
     rng = random.Random(9)
     lines = [sentence(rng, 40) for _ in range(8)]
