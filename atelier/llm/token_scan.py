@@ -29,7 +29,8 @@ def _encode(vocabulary: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # the writer's line separator is the second byte of the closing id
         end = SEPARATOR.to_bytes(2, "big")[:1]
-        encode = encoder(vocabulary).ids
+        # the closing id must not occur inside a document
+        encode = encoder(vocabulary).ordinary_ids
         for batch in batches:
             rows = [np.frombuffer(encode(t.as_py()), "<u4").astype(">u2").tobytes() + end for t in batch.column("text")]
             yield pa.record_batch([pa.array(rows, pa.binary())], ["ids"])

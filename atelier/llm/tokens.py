@@ -1,7 +1,8 @@
 """Token ids of whole texts for byte-level BPE vocabularies, fast on repeated words.
 
-The ids are those of the ``tokenizers`` library for the same vocabulary file
-without special tokens. A text is cut before each space that a word follows;
+The ids are those of the ``tokenizers`` library for the same vocabulary file,
+which adds no tokens around a text but gives an added token that the text
+spells out, such as an end-of-text mark, its own id. A text is cut before each space that a word follows;
 byte-level BPE never merges across such a place, so each part is encoded once
 and remembered.
 """
@@ -38,16 +39,28 @@ class Encoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {t["content"] for t in spec["added_tokens"]}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         code = _byte_of_character()
         ranks = {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._bpe = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._known: dict[str, bytes] = {}
+        self._added = {token: np.array([i], "<u4").tobytes() for token, i in special.items()}
+        longest_first = sorted(special, key=len, reverse=True)
+        self._marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if special else None
 
     def _encode(self, part: str) -> bytes:
         return np.array(self._bpe.encode_ordinary(part), "<u4").tobytes()
 
     def ids(self, text: str | None) -> bytes:
+        """The ids of a text, where added tokens have their own."""
+        if not text or not self._marks:
+            return self.ordinary_ids(text)
+        # every second part is an added token
+        parts = self._marks.split(text)
+        return b"".join(self._added[part] if i % 2 else self.ordinary_ids(part) for i, part in enumerate(parts))
+
+    def ordinary_ids(self, text: str | None) -> bytes:
+        """The ids of a text, where added tokens are spelled out like any other text."""
         if not text:
             return b""
         first, *rest = _CUT.split(text)

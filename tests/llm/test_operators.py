@@ -194,6 +194,19 @@ def test_ids_equal_the_tokenizer():
     assert [np.frombuffer(encoder().ids(t), "<u4").tolist() for t in texts] == [k.ids for k in known]
 
 
+def test_added_tokens_have_their_own_ids_in_packing_only(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    # texts made up for this test, with the vocabulary's end-of-text mark in them
+    texts = ["<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>\n three", "<|endoftext", "a  <|endoftext|>  b"]
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(encoder().ids(t), "<u4").tolist() for t in texts] == [k.ids for k in known]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.length for r in packing.pack_documents(docs).collect()} == {i: len(k.ids) + 1 for i, k in enumerate(known)}
+    token_scan.write_tokens(docs, str(tmp_path / "t"))
+    assert token_scan.count_tokens(spark, str(tmp_path / "t")).count() == len(texts)
+
+
 def test_packing_holds_every_piece_once(docs, rows, empty):
     sequences = collections.defaultdict(list)
     whole = collections.defaultdict(list)
