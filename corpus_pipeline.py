@@ -38,13 +38,21 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id.
+    """Keep one row of each group of near copies, the one with the smallest id.
 
-    Long lines that different documents still share then stay in one of them.
+    Rows are told apart by all they hold, as ids may be null or repeat. Long lines that different documents still share then stay in one of them.
     """
-    found = save(spark, ngram_join.similar_documents(docs), "near-copies")
-    copies = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns]))
+    found = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).filter("n_shingles > 0")
+    found = found.groupBy(F.col("doc_id").alias("_row"), "component_id").agg(F.count(F.lit(1)).alias("n"))
+    found = save(spark, found.join(rows.select("_row", "doc_id").distinct(), "_row"), "near-copies")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first")
+    groups = found.groupBy("component_id").agg(first, F.sum("n").alias("held")).filter("held > 1")
+    members = save(spark, found.join(groups, "component_id").select("_row", "n", (F.col("_row") == F.col("first")).alias("is_first")), "copies")
+    # a first row that occurs several times leaves with the copies and comes back once
+    gone = rows.join(members.filter("n > 1 or not is_first").select("_row"), "_row", "left_anti")
+    back = rows.join(members.filter("n > 1 and is_first").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    kept = gone.unionByName(back).drop("_row")
     return _without_blank(line_templates.drop_passages(kept)).select(*docs.columns)
 
 

@@ -164,6 +164,15 @@ def test_pipeline_drops_passages_after_near_copies(spark):
     assert {r.doc_id: r.text for r in docs.collect()} == {1: rows[0][1], 3: other}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rng = random.Random(10)
+    a, b, c, d = (sentence(rng, 15) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, a), (2, c), (3, d), (3, c)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
+    got = collections.Counter((r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect())
+    assert got == {(1, a): 1, (None, b): 1, (2, c): 1, (3, d): 1}
+
+
 def test_mix_meets_targets(spark, empty):
     rng = random.Random(1)
     rows = [(i, "w " * int(rng.paretovariate(1) * 20 % 3000), None, rng.choice("aaaabc"), None) for i in range(900)]
