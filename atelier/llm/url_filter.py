@@ -3,6 +3,8 @@
 Rules name a host and a path; the longest one that fits decides. The URLs that
 rules decide are also the labelled examples: gradient-boosted trees learn from
 them what blocked addresses look like and judge every URL that no rule covers.
+They see no statistics of single sites: rules mostly list a site as a whole, so
+those would only repeat its rule and tell nothing about other sites.
 """
 
 from __future__ import annotations
@@ -18,10 +20,8 @@ from atelier.llm.words import save
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 # Trees are fitted on at most so many labelled URLs, those with the smallest hashes.
 LABELLED_URLS = 20_000
-PRIOR_URLS = 20.0
 FEATURES = [
     "length", "depth", "digit_ratio", "entropy", "parameters", "host_length", "host_labels", "hyphens", "is_secure",
-    "suffix_blocked", "suffix_seen",
 ]
 
 
@@ -58,13 +58,13 @@ def _entropy(text: Column) -> Column:
     return F.when(n > 0, F.aggregate(bits, F.lit(0.0), lambda a, b: a + b)).otherwise(0.0)
 
 
-def lexical_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Add ``FEATURES`` to rows (url, host, path); suffix statistics come from ``suffixes``."""
+def lexical_features(urls: DataFrame) -> DataFrame:
+    """Add ``FEATURES`` to rows (url, host, path)."""
     url = F.coalesce("url", F.lit(""))
     count = lambda c, x: (F.char_length(c) - F.char_length(F.replace(c, F.lit(x), F.lit("")))).cast("double")
     digits = F.char_length(url) - F.char_length(F.translate(url, "0123456789", ""))
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
-    out = urls.withColumns(
+    return urls.withColumns(
         {
             "length": F.char_length(url).cast("double"),
             "depth": count(F.col("path"), "/"),
@@ -75,19 +75,8 @@ def lexical_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
             "host_labels": count(F.col("host"), ".") + 1,
             "hyphens": count(url, "-"),
             "is_secure": F.startswith(url, F.lit("https:")).cast("double"),
-            "suffix": F.substring_index("host", ".", -2),
         }
     )
-    seen = out.join(suffixes, "suffix", "left")
-    return seen.fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
-
-
-def suffix_statistics(labelled: DataFrame) -> DataFrame:
-    """For each host suffix, its blocked share among labelled URLs, drawn to one half, and the log of their number."""
-    n, blocked = F.count(F.lit(1)), F.sum("label")
-    return labelled.groupBy(F.substring_index("host", ".", -2).alias("suffix")).agg(
-        ((blocked + PRIOR_URLS / 2) / (n + PRIOR_URLS)).alias("suffix_blocked"), F.log1p(n).alias("suffix_seen")
-    )
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -98,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     columns with the names of added ones are replaced.
     """
     host, path = split_url(F.col("url"))
-    added = ["probability", "prediction", "rawPrediction", "rule", "rule_verdict", "verdict", "block_chance", "label", "suffix", "suffix_blocked", "suffix_seen", *FEATURES]
+    added = ["probability", "prediction", "rawPrediction", "rule", "rule_verdict", "verdict", "block_chance", "label", *FEATURES]
     urls = match_rules(pages.drop(*added).withColumns({"host": host, "path": path}), rules)
     listed = urls.filter(F.col("rule").isNotNull()).select("url", "host", "path", (F.col("rule_verdict") == "block").cast("double").alias("label"))
     sample = save(pages.sparkSession, listed.orderBy(F.xxhash64("url"), "url").limit(LABELLED_URLS), "labelled-urls")
@@ -106,11 +95,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     if len(kinds) < 2:
         judged = urls.withColumn("block_chance", F.lit(0.0))
     else:
-        suffixes = save(pages.sparkSession, suffix_statistics(sample), "url-suffixes")
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features")
         trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=10, maxDepth=4, seed=1)
-        model = trees.fit(vectors.transform(lexical_features(sample, suffixes)).select("_features", "label"))
-        scored = model.transform(vectors.transform(lexical_features(urls, suffixes)))
+        model = trees.fit(vectors.transform(lexical_features(sample)).select("_features", "label"))
+        scored = model.transform(vectors.transform(lexical_features(urls)))
         judged = scored.withColumn("block_chance", vector_to_array("probability")[1])
     learned = F.when(F.col("block_chance") > 0.5, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce("rule_verdict", learned)).select(

@@ -267,6 +267,21 @@ def test_url_rules_and_parts(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_verdicts_on_held_out_sites(spark):
+    # addresses made up for this test
+    rng = random.Random(13)
+    good = lambda site: f"https://site{site}.com/{rng.choice(['news', 'about', 'help'])}/{rng.choice(['today', 'team', 'contact'])}"
+    bad = lambda site: f"http://site{site}.com/{rng.randint(10**8, 10**9)}?a={rng.randint(1, 99)}&b={rng.randint(1, 99)}"
+    # a listed site also has a few addresses that look like those of the other kind
+    sites = [(s, (bad if (s % 2 == 1) == (i % 8 > 0) else good)(s)) for s in range(10, 26) for i in range(24)]
+    unlisted = [(make is bad, make(s)) for s in range(26, 40) for make in (good, bad) for _ in range(5)]
+    rules = [(f"site{s}.com", "/", ["allow", "block"][s % 2]) for s in range(10, 26)]
+    pages = spark.createDataFrame([(i, u) for i, (_, u) in enumerate(sites + unlisted)], "page_id int, url string")
+    judged = url_filter.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
+    got = {r.page_id: r.verdict for r in judged.filter("rule is null").collect()}
+    assert np.mean([got[len(sites) + i] == ("block" if is_bad else "allow") for i, (is_bad, _) in enumerate(unlisted)]) > 0.95
+
+
 def test_site_quality_on_held_out_labels(spark):
     rng = random.Random(6)
     rows = [(i, sentence(rng, 60) + (" rubbish junk" if i % 3 == 0 else ""), None, f"s{i % 4}", None) for i in range(600)]
