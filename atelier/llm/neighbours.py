@@ -4,12 +4,14 @@ Equal vectors are one node, with the smallest ids they stand for. Nodes first
 meet in blocks, sorted by the nearest of a fixed number of landmarks. NN-descent then improves each node's
 neighbours: the neighbours of a node are joined with one another, and pairs
 better than what either has enter the graph. A query starts at the best of a
-fixed number of entry nodes, or at its own node if it is indexed, and follows the graph, a few nodes a round, until
-its best nodes are all explored.
+fixed number of entry nodes, the longest ones among them, or at its own node if
+it is indexed, and follows the graph, a few nodes a round, until its best nodes
+are all explored.
 
 An extra coordinate gives all vectors the same length, so that the largest
-inner product is the shortest distance too. The graph is built on 8-bit
-copies and searched on them; the scores returned are exact.
+inner product is the shortest distance too. The graph is built and searched on
+8-bit copies of the directions, with the lengths apart, so a very long vector
+takes no precision from the others; the scores returned are exact.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def _eight_bits(v: np.ndarray) -> list[bytes]:
 
 
 def _small(longest: float, landmarks: np.ndarray):
-    """8-bit copies of vectors of equal length, and their places in orders by nearest landmarks."""
+    """8-bit directions, lengths as shares of the longest, and places in orders by nearest landmarks."""
     groups = np.array_split(_lengthen(landmarks, longest), ORDERS)
 
     def places(v: np.ndarray) -> Iterator[pa.Array]:
@@ -85,10 +87,11 @@ def _small(longest: float, landmarks: np.ndarray):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            v = _lengthen(np.array(batch.column("v").flatten()).reshape(batch.num_rows, -1), longest)
+            v = np.array(batch.column("v").flatten()).reshape(batch.num_rows, -1)
+            length = np.minimum(1, np.linalg.norm(v / longest, axis=1))
             yield pa.record_batch(
-                [batch.column("node"), pa.array(_eight_bits(v)), *places(v)],
-                ["node", "small", *[f"place{i}" for i in range(ORDERS)]],
+                [batch.column("node"), pa.array(_eight_bits(v)), pa.array(length), *places(_lengthen(v, longest))],
+                ["node", "small", "length", *[f"place{i}" for i in range(ORDERS)]],
             )
 
     return run
@@ -99,17 +102,24 @@ def _unit(small: np.ndarray) -> np.ndarray:
     return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
 
 
+def _points(small: pa.Array, length: pa.Array) -> np.ndarray:
+    """Lengthened vectors, the extra coordinate counted from 1, which keeps distances between short ones precise."""
+    length = np.array(length, dtype=float)
+    below = length**2 / (1 + np.sqrt(1 - length**2))
+    return np.column_stack([_unit(_matrix(small, np.int8)) * length[:, None], below]).astype(np.float32)
+
+
 def _best_pairs(ids: np.ndarray, v: np.ndarray, bar: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row its most similar other rows, if better than its bar."""
-    scores = v @ v.T
-    np.fill_diagonal(scores, -2)
-    scores[ids[:, None] == ids[None, :]] = -2
+    """For each row its nearest other rows, if better than its bar; scores are negative squared distances."""
+    squares = (v * v).sum(1)
+    scores = 2 * (v @ v.T) - squares[:, None] - squares[None, :]
+    scores[ids[:, None] == ids[None, :]] = -np.inf
     k = min(limit, len(ids) - 1)
     if k < 1:
         return ids[:0], ids[:0], scores[:0, 0]
     near = np.argpartition(-scores, k - 1, axis=1)[:, :k]
     a, b = np.repeat(np.arange(len(ids)), k), near.ravel()
-    better = scores[a, b] > np.maximum(bar[a], -1.5)
+    better = scores[a, b] > bar[a]
     return ids[a[better]], ids[b[better]], scores[a, b][better]
 
 
@@ -121,8 +131,8 @@ def _edges(found: list) -> pa.RecordBatch:
 def _meet_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """First neighbours: nodes that lie side by side in an order by landmarks."""
     for batch in batches:
-        ids, v = np.array(batch.column("node")), _unit(_matrix(batch.column("small"), np.int8))
-        none = np.full(len(ids), -2.0)
+        ids, v = np.array(batch.column("node")), _points(batch.column("small"), batch.column("length"))
+        none = np.full(len(ids), -np.inf)
         found = [_best_pairs(ids[i : i + BLOCK], v[i : i + BLOCK], none[i : i + BLOCK], DEGREE) for i in range(0, len(ids), BLOCK)]
         if found:
             yield _edges(found)
@@ -135,7 +145,7 @@ def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for around in batch.column("around"):
             rows = around.values
             ids, bar = np.array(rows.field("x")), np.array(rows.field("bar"), dtype=float)
-            found.append(_best_pairs(ids, _unit(_matrix(rows.field("small"), np.int8)), bar, DEGREE))
+            found.append(_best_pairs(ids, _points(rows.field("small"), rows.field("length")), bar, DEGREE))
         if found:
             yield _edges(found)
 
@@ -150,7 +160,7 @@ def _both_ways(graph: DataFrame) -> DataFrame:
 
 
 def build_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Neighbour graph (a, b, score) with ``DEGREE`` edges per node, and 8-bit copies, from rows (node, v)."""
+    """Neighbour graph (a, b, score) with ``DEGREE`` edges per node, and 8-bit directions with lengths, from rows (node, v)."""
     spark = nodes.sparkSession
     longest = nodes.agg(F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)))).first()[0] or 1.0
     places = ", ".join(f"place{i} double" for i in range(ORDERS))
@@ -158,25 +168,25 @@ def build_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     if not picked:
         picked = [{"v": [1.0]}]
     landmarks = np.array([r["v"] for r in picked] * (1 if len(picked) >= ORDERS else ORDERS))
-    small = save(spark, nodes.mapInArrow(_small(longest, landmarks), f"node long, small binary, {places}"), "small-vectors")
+    small = save(spark, nodes.mapInArrow(_small(longest, landmarks), f"node long, small binary, length double, {places}"), "small-vectors")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     met = None
     for i in range(ORDERS):
-        ordered = small.select("node", "small", f"place{i}").repartitionByRange(parts, f"place{i}", "node").sortWithinPartitions(f"place{i}", "node")
-        pairs = ordered.select("node", "small").mapInArrow(_meet_in_blocks, _EDGE)
+        ordered = small.select("node", "small", "length", f"place{i}").repartitionByRange(parts, f"place{i}", "node").sortWithinPartitions(f"place{i}", "node")
+        pairs = ordered.select("node", "small", "length").mapInArrow(_meet_in_blocks, _EDGE)
         met = pairs if met is None else met.union(pairs)
     best = [F.desc("score"), "b"]
     keep = lambda edges: _top(edges.groupBy("a", "b").agg(F.max("score").alias("score")), "a", best, DEGREE)
     graph = save(spark, keep(met), "graph")
     while True:
         bars = graph.groupBy("a").agg(F.min("score").alias("bar")).withColumnRenamed("a", "node")
-        known = small.select("node", "small").join(bars, "node")
+        known = small.select("node", "small", "length").join(bars, "node")
         near = _both_ways(graph).select("a", F.col("b").alias("node")).join(known, "node")
-        around = near.groupBy("a").agg(F.collect_list(F.struct(F.col("node").alias("x"), "bar", "small")).alias("around"))
+        around = near.groupBy("a").agg(F.collect_list(F.struct(F.col("node").alias("x"), "bar", "small", "length")).alias("around"))
         better = save(spark, keep(graph.union(around.select("around").mapInArrow(_join_neighbours, _EDGE))), "graph")
         fresh, graph = better.join(graph, ["a", "b"], "left_anti").count(), better
         if fresh <= SETTLED * graph.count():
-            return graph, small.select("node", "small")
+            return graph, small.select("node", "small", "length")
 
 
 def _product(a: str, b: str) -> Column:
@@ -187,15 +197,14 @@ def _small_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         if batch.num_rows:
             v = np.array(batch.column("q").flatten()).reshape(batch.num_rows, -1)
-            small = _eight_bits(np.column_stack([v, np.zeros(len(v))]))
-            yield pa.record_batch([batch.column("query_id"), pa.array(small)], ["query_id", "asked"])
+            yield pa.record_batch([batch.column("query_id"), pa.array(_eight_bits(v))], ["query_id", "asked"])
 
 
 def _near_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Scores on 8-bit copies; they order the nodes of one query."""
     for batch in batches:
         a, b = (_unit(_matrix(batch.column(c), np.int8)) for c in ("asked", "small"))
-        yield pa.record_batch([batch.column("query_id"), batch.column("node"), pa.array((a * b).sum(1))], ["query_id", "node", "score"])
+        yield pa.record_batch([batch.column("query_id"), batch.column("node"), pa.array((a * b).sum(1) * np.array(batch.column("length"), np.float32))], ["query_id", "node", "score"])
 
 
 def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, small: DataFrame) -> DataFrame:
@@ -208,8 +217,10 @@ def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, small:
     asked = save(spark, queries.mapInArrow(_small_queries, "query_id long, asked binary"), "small-queries")
     best = [F.desc("score"), "node"]
     score = lambda pairs: pairs.join(small, "node").join(asked, "query_id").mapInArrow(_near_scores, "query_id long, node long, score float")
-    entries = small.orderBy(F.xxhash64("node"), "node").limit(ENTRIES)
-    ids = save(spark, entries.select("node"), "entries")
+    some = small.orderBy(F.xxhash64("node"), "node").limit(ENTRIES).select("node")
+    # the longest vectors are near to many queries but among the neighbours of few nodes
+    longest = small.orderBy(F.desc("length"), "node").limit(ENTRIES).select("node")
+    ids = save(spark, some.union(longest), "entries")
     starts = asked.select("query_id").crossJoin(F.broadcast(ids))
     own = queries.select("query_id", F.xxhash64("q").alias("node"))
     first = _top(score(starts.union(own).distinct()), "query_id", best, BEAM)

@@ -308,3 +308,16 @@ def test_neighbours_recall(spark):
         hits += len(set(order) & set(got[q]))
         assert len(got[q]) == 20
     assert hits / 400 >= 0.9
+
+
+def test_neighbours_recall_beside_very_long_vectors(spark):
+    rng = np.random.default_rng(1)
+    v = rng.normal(size=(3000, 24))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    v[[7, 77, 777]] *= 300
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = collections.defaultdict(set)
+    for r in neighbours.nearest(vectors, F.col("vec_id") % 50 == 0).collect():
+        got[r.query_id].add(r.vec_id)
+    order = {q: [i for i in np.argsort(-(v @ v[q])) if i != q][:20] for q in range(0, 3000, 50)}
+    assert np.mean([len(got[q] & set(near)) / 20 for q, near in order.items()]) >= 0.95
