@@ -101,6 +101,11 @@ def _land(block: pd.DataFrame) -> pd.DataFrame:
     return _exchange(block, (block["words"] * block["chance"]).sum() - expected)
 
 
+def _move(block: pd.DataFrame) -> pd.DataFrame:
+    """Settle a source that is one block, and move the probabilities of a larger one's block."""
+    return _land(block) if block["blocks"].iloc[0] == 1 else _flight(block)
+
+
 def _exchange(block: pd.DataFrame, over: float) -> pd.DataFrame:
     """Swap one taken and one free document if that brings the words nearer to the expected total."""
     taken, free = block[block["chance"] == 1], block[block["chance"] == 0].sort_values(["words", "key"])
@@ -126,10 +131,9 @@ def sample_copies(units: DataFrame, block: int = BLOCK) -> DataFrame:
         counts = units.groupBy("source").agg((F.floor(F.count(F.lit(1)) / block) + 1).alias("blocks"))
         last = (counts.agg(F.max("blocks")).first()[0] or 1) == 1
         dealt = units.join(counts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        dealt = dealt.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks"))).drop("of", "blocks")
-        columns = _UNIT + ", block long"
-        moved = dealt.groupBy("source", "block").applyInPandas(_land if last else _flight, columns)
-        moved = save(spark, moved.drop("block"), "mix")
+        dealt = dealt.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks"))).drop("of")
+        moved = dealt.groupBy("source", "block").applyInPandas(_move, _UNIT + ", blocks long, block long")
+        moved = save(spark, moved.drop("blocks", "block"), "mix")
         if last:
             settled.append(moved)
             break

@@ -187,6 +187,17 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_small_sources_land_alike_beside_large_ones(spark):
+    rng = random.Random(12)
+    unit = lambda source, key: (source, key, n := rng.randint(1, 900), 1, float(n), 0, 0.37)
+    columns = "source string, key long, size long, rows long, words double, whole long, chance double"
+    small, large = [unit("a", i) for i in range(100)], [unit("b", 1000 + i) for i in range(900)]
+    settle = lambda units: {r.key: r.chance for r in mixing.sample_copies(spark.createDataFrame(units, columns), block=300).collect()}
+    alone, beside = settle(small), settle(small + large)
+    assert len(beside) == 1000 and set(beside.values()) == {0.0, 1.0}
+    assert alone == {k: v for k, v in beside.items() if k < 1000}
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 100)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
