@@ -38,7 +38,9 @@ NO_LANGUAGE = "und"
 
 # Texts are hashed in slices and counted in groups of slices of about these many bytes.
 SLICE_BYTES = 2 << 20
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
+# Exact counts leave a task in batches of this many phrases.
+ROWS_TOGETHER = 1 << 14
 # One hash partition for each so many bytes of text, and a few for small corpora.
 PARTITION_BYTES = 1 << 28
 FEWEST_PARTITIONS = 32
@@ -225,6 +227,10 @@ def _bitmap(survivors: DataFrame) -> np.ndarray:
     return out
 
 
+def _count_batch(langs: list[str], phrases: list[str], n_words: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array([n_words] * len(langs), pa.int32()), pa.array(counts)], schema=_COUNTS_ARROW)
+
+
 def _exact_counts(bits):
     """A mapInArrow function that counts the surviving phrases by text, and all words as the empty phrase."""
     lengths = tuple(range(1, LONGEST + 1))
@@ -237,16 +243,14 @@ def _exact_counts(bits):
             langs = batch.column("lang")
             for words in _word_groups(offsets, data):
                 rows, totals = np.unique(words.rows, return_counts=True)
-                out = [[langs[r].as_py() for r in rows], [""] * len(rows), [0] * len(rows), totals.tolist()]
+                yield _count_batch([langs[r].as_py() for r in rows], [""] * len(rows), 0, totals)
                 for n, hashes, first in _phrases(words, salts, LONGEST, bits.value, lengths):
                     _, one, counts = np.unique(hashes, return_index=True, return_counts=True)
-                    first = first[one]
-                    for row, lo, hi in zip(words.rows[first], words.starts[first], words.ends[first + n - 1], strict=True):
-                        out[0].append(langs[row].as_py())
-                        out[1].append(b" ".join(_LOWER[data[lo:hi]].tobytes().split()).decode())
-                    out[2] += [n] * len(first)
-                    out[3] += counts.tolist()
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(out, _COUNTS_ARROW.types, strict=True)], schema=_COUNTS_ARROW)
+                    for at in range(0, len(one), ROWS_TOGETHER):
+                        some = first[one[at : at + ROWS_TOGETHER]]
+                        spans = zip(words.starts[some].tolist(), words.ends[some + n - 1].tolist(), strict=True)
+                        texts = [b" ".join(_LOWER[data[lo:hi]].tobytes().split()).decode() for lo, hi in spans]
+                        yield _count_batch([langs[r].as_py() for r in words.rows[some]], texts, n, counts[at : at + ROWS_TOGETHER])
 
     return run
 
