@@ -16,12 +16,15 @@ from functools import cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 # Splits text before byte-pair merging; part of the vocabulary's definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CUT = re.compile(r" (?=\S)")
+# The fast encoder's pattern search runs out of stack on far longer white space.
+_LONG_SPACE = re.compile(r"\s{10000}")
 _REMEMBERED = 400_000
 _LONGEST = 40
 
@@ -43,12 +46,16 @@ class Encoder:
         code = _byte_of_character()
         ranks = {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._bpe = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._plain = Tokenizer.from_file(path)
+        self._plain.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
         self._added = {token: np.array([i], "<u4").tobytes() for token, i in special.items()}
         longest_first = sorted(special, key=len, reverse=True)
         self._marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if special else None
 
     def _encode(self, part: str) -> bytes:
+        if len(part) >= 10_000 and _LONG_SPACE.search(part):
+            return np.array(self._plain.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(self._bpe.encode_ordinary(part), "<u4").tobytes()
 
     def ids(self, text: str | None) -> bytes:
