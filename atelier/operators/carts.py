@@ -451,6 +451,23 @@ def edit_favorites(favorites: DataFrame, requests: DataFrame) -> DataFrame:
     return apply_set_events(favorites, favorite_events(requests))
 
 
+def refresh_favorites(favorites: DataFrame, batch: DataFrame, log: DataFrame, moved: DataFrame) -> DataFrame:
+    """The wishlist after one batch: toggles, explicit and pending adds, and moves.
+
+    ``moved`` are the moves to the wishlist that took a line, from the cart
+    replay of the same batch; pending adds read the whole log for the
+    session's earlier pending item.
+    """
+    events = favorite_events(log)
+    events = events.join(batch.select("seq"), "seq", "left_semi")
+    removes = batch.filter(F.col("op") == "move_to_cart").select(
+        "user_id", "product_id", "seq", F.lit(False).alias("present")
+    )
+    adds = moved.select("user_id", "product_id", "seq", F.lit(True).alias("present"))
+    toggles = batch.filter(F.col("op") == "fav_toggle").select("user_id", "product_id", "seq")
+    return apply_set_events(favorites, events.unionByName(removes).unionByName(adds), toggles)
+
+
 # ---------------------------------------------------------------- guest carts
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from atelier.functions import text as X
 from atelier.functions.sequence import number_rows
 from atelier.operators.common import count_by, with_scalars, zero_if_null
-from atelier.sources.schemas import ADDRESSES
+from atelier.sources.schemas import ADDRESSES, USERS
 
 SUM28 = "decimal(28,2)"
 
@@ -141,6 +141,13 @@ def register_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def user_rows(registered: DataFrame) -> DataFrame:
+    """Registered signups as rows of the users table."""
+    none = F.lit(None).cast("string")
+    rows = registered.withColumns({"phone": none, "alt_phone": none, "status": F.lit("active")})
+    return rows.select(*USERS.fieldNames())
+
+
 def default_address(addresses: DataFrame) -> DataFrame:
     """Each user's smallest address id, its city and postcode, and the address count."""
     return addresses.groupBy("user_id").agg(
@@ -166,10 +173,11 @@ FORM_FIELDS = ["name", "phone", "email", "postcode", "full_address", "locality",
                "address_type", "billing_same"]
 
 
-def upsert_addresses(addresses: DataFrame, requests: DataFrame) -> DataFrame:
+def upsert_addresses(addresses: DataFrame, requests: DataFrame, id_base: DataFrame | None = None) -> DataFrame:
     """Apply address saves and deletes in seq order.
 
-    Ids of new addresses follow the largest existing id. An address exists
+    Ids of new addresses follow ``id_base`` (one row ``_m``), by default the
+    largest existing id. An address exists
     from its insert (or always, for the snapshot) until its first delete;
     saves naming it in that span overwrite the form columns, the last one
     winning. Requests outside the span do nothing.
@@ -179,7 +187,7 @@ def upsert_addresses(addresses: DataFrame, requests: DataFrame) -> DataFrame:
         "_f", F.from_json("payload", ADDRESS_FORM)
     )
     inserts = reqs.filter((F.col("op") == "address_save") & F.col("address_id").isNull())
-    top = addresses.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_m"))
+    top = id_base if id_base is not None else addresses.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_m"))
     new = with_scalars(number_rows(inserts, ["seq"], name="_k"), top).select(
         (F.col("_m") + F.col("_k")).alias("id"), "user_id", *_form_columns("_f"),
         F.lit(None).cast("string").alias("country"), F.col("ts").alias("created_at"),

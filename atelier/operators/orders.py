@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atelier.functions import json as J
 from atelier.functions import text as X
 from atelier.functions.money import checkout_totals, discounted, line_discount, round2
 from atelier.functions.sequence import number_rows
@@ -12,46 +13,41 @@ from atelier.operators.carts import promo_at_checkout
 from atelier.operators.common import count_by, paginate, with_scalars, zero_if_null
 from atelier.sources.schemas import MONEY, PCT, TOTAL
 
-# The JSON shape of one checkout cart line. Typed parsing turns a value of the
-# wrong JSON type (a string id, a fractional quantity) into null.
-PAYLOAD_LINE = (
-    "struct<cart_id:bigint,product_id:bigint,quantity:bigint,product_price:string,"
-    "discount_on_product:double,selected_size:string,colour:string,wear_type_bottom_or_top:string>"
-)
-
 LINE_COLUMNS = [
     "seq", "line_no", "user_id", "cart_id", "product_id", "quantity", "price", "discount_pct",
     "size", "colour", "wear_type",
 ]
 
 
-def _line_ok(x) -> F.Column:
+def _line(x: Column) -> Column:
+    """One element of a cart payload; a field of another JSON type than expected is null."""
+    return F.struct(
+        J.is_object(x).alias("is_object"),
+        *[J.integer_field(x, c).alias(c) for c in ("cart_id", "product_id", "quantity")],
+        J.number_field(x, "discount_on_product").alias("discount_on_product"),
+        *[J.text_field(x, c).alias(c) for c in ("product_price", "selected_size", "colour", "wear_type_bottom_or_top")],
+    )
+
+
+def _line_ok(x: Column) -> Column:
     return (
         x["product_id"].isNotNull()
-        & x["quantity"].isNotNull()
-        & (x["quantity"] >= 1)
-        & (x["quantity"] <= 2147483647)
+        & F.coalesce(x["quantity"].between(1, 2147483647), F.lit(False))
         & x["product_price"].try_cast(MONEY).isNotNull()
     )
 
 
 def checkout_payloads(checkouts: DataFrame) -> DataFrame:
     """Checkout requests with their typed payload and the reason it cannot be used, if any."""
-    raw = F.from_json("payload", "array<string>")
-    typed = F.from_json("payload", f"array<{PAYLOAD_LINE}>")
     reason = (
         F.when(F.col("payload").isNull() | (X.strip_ws("payload") == ""), F.lit("empty payload"))
-        .when(F.col("_raw").isNull(), F.lit("not a JSON array"))
-        .when(F.size("_raw") == 0, F.lit("empty cart"))
-        .when(~F.forall("_raw", lambda e: F.coalesce(e.startswith("{"), F.lit(False))), F.lit("line not an object"))
-        .when(F.col("_typed").isNull() | ~F.forall("_typed", _line_ok), F.lit("bad line"))
-    )
-    return (
-        checkouts.withColumn("_raw", raw)
-        .withColumn("_typed", typed)
-        .withColumn("reason", reason)
-        .drop("_raw")
+        .when(F.col("_typed").isNull(), F.lit("not a JSON array"))
+        .when(F.size("_typed") == 0, F.lit("empty cart"))
+        .when(~F.forall("_typed", lambda x: x["is_object"]), F.lit("line not an object"))
+        .when(~F.forall("_typed", _line_ok), F.lit("bad line"))
     )
+    typed = F.transform(J.elements(J.json_value("payload")), _line)
+    return checkouts.withColumn("_typed", typed).withColumn("reason", reason)
 
 
 def parse_cart_payloads(checkouts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -270,40 +266,88 @@ def status_requests(requests: DataFrame) -> DataFrame:
     return requests.filter(F.col("op") == "order_status")
 
 
-def apply_order_status(orders: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply status changes and return (orders, rejected staff requests).
+def acting_statuses(orders: DataFrame, requests: DataFrame) -> DataFrame:
+    """Status requests that change an order: (order_id, seq, status, channel, user_id, ts).
 
-    Staff requests with a non-empty status set it and stamp the request
-    time; member requests set it only on their own orders and stamp
-    nothing. The last acting request by seq decides the status, the last
-    staff request the stamp.
+    Staff may name any order, members their own. An order with a
+    ``placed_seq`` exists only after that request.
     """
-    reqs = status_requests(requests)
-    staff = reqs.filter(F.col("channel") == "staff")
-    bad = staff.filter(F.col("status").isNull() | (F.col("status") == "")).select(
-        "seq", "order_id", F.lit("empty status").alias("reason")
+    reqs = status_requests(requests).filter(F.col("status") != "")
+    placed = F.col("placed_seq") if "placed_seq" in orders.columns else F.lit(None).cast("bigint")
+    held = orders.select("order_id", F.col("user_id").alias("_owner"), placed.alias("_placed"))
+    may = (F.col("channel") == "staff") | ((F.col("channel") == "member") & (F.col("user_id") == F.col("_owner")))
+    exists = F.col("_placed").isNull() | (F.col("seq") > F.col("_placed"))
+    return reqs.join(held, "order_id").filter(may & exists).select("order_id", "seq", "status", "channel", "user_id", "ts")
+
+
+def changed_statuses(orders: DataFrame, requests: DataFrame) -> DataFrame:
+    """Only the orders that a status request acts on, with their new status and stamp.
+
+    The last acting request by seq decides the status, the last one of staff
+    the time of the update.
+    """
+    staff_seq = F.when(F.col("channel") == "staff", F.col("seq"))
+    last = acting_statuses(orders, requests).groupBy("order_id").agg(
+        F.max_by("status", "seq").alias("_status"),
+        F.max_by(F.struct("ts"), staff_seq).alias("_stamp"),
     )
-    staff_ok = staff.filter(F.col("status").isNotNull() & (F.col("status") != "")).select(
-        "seq", "order_id", "status", "ts", F.lit(True).alias("_staff")
+    stamp = F.when(F.col("_stamp").isNotNull(), F.col("_stamp.ts")).otherwise(F.col("last_updated_at"))
+    changed = orders.join(last, "order_id").withColumns({"status": F.col("_status"), "last_updated_at": stamp})
+    return changed.select(*orders.columns)
+
+
+def rejected_statuses(requests: DataFrame) -> DataFrame:
+    """Status requests without a status, whoever sent them."""
+    empty = F.col("status").isNull() | (F.col("status") == "")
+    return status_requests(requests).filter(empty).select("seq", "order_id", F.lit("empty status").alias("reason"))
+
+
+def apply_order_status(orders: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply status changes and return (orders with all their columns, rejected requests)."""
+    changed = changed_statuses(orders, requests)
+    kept = orders.join(changed.select("order_id"), "order_id", "left_anti").select(*orders.columns)
+    return kept.unionByName(changed), rejected_statuses(requests)
+
+
+def order_status_history(orders: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every status of every order: step 0 as stored, then one step for each acting request.
+
+    The steps of an order are numbered inside (order, seq bucket) partitions,
+    so even an order with a huge history is no single task.
+    """
+    steps = number_rows(acting_statuses(orders, requests), ["seq"], name="step", by=["order_id"])
+    stored = orders.select(
+        "order_id", F.lit(0).alias("step"), "status", F.lit(None).cast("bigint").alias("seq"),
+        F.lit(None).cast("string").alias("set_by"), F.lit(None).cast("bigint").alias("user_id"),
+        F.lit(None).cast("timestamp_ntz").alias("set_at"),
     )
-    member = reqs.filter(F.col("channel") == "member").join(
-        orders.select("order_id", "user_id"), ["order_id", "user_id"], "left_semi"
-    ).select("seq", "order_id", "status", "ts", F.lit(False).alias("_staff"))
-    acts = staff_ok.unionByName(member)
-    last = acts.groupBy("order_id").agg(
-        F.max_by(F.struct(F.col("status").alias("v")), "seq")["v"].alias("_status"),
-        F.max_by("ts", F.when(F.col("_staff"), F.col("seq"))).alias("_stamp"),
-        F.max(F.when(F.col("_staff"), F.col("seq"))).alias("_staff_seq"),
-        F.lit(True).alias("_hit"),
+    return stored.unionByName(steps.select(
+        "order_id", F.col("step").cast("int").alias("step"), "status", "seq", F.col("channel").alias("set_by"),
+        "user_id", F.col("ts").alias("set_at"),
+    ))
+
+
+def audit_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Stored order totals minus those computed from the order's own lines.
+
+    Lines are summed per order before the join, and the join keeps headers
+    without lines and lines without a header.
+    """
+    whole = F.col("price").isNotNull() & F.col("quantity").isNotNull()
+    zero = F.lit(0).cast("decimal(12,2)")
+    sums = order_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.when(whole, F.col("price") * F.col("quantity"))).alias("_gross"),
+        F.sum(F.when(whole, line_discount("price", "discount_pct", "quantity"))).alias("_discount"),
     )
-    out = orders.join(last, "order_id", "left").select(
-        "order_id", "user_id",
-        F.when(F.col("_hit"), F.col("_status")).otherwise(F.col("status")).alias("status"),
-        F.when(F.col("_staff_seq").isNotNull(), F.col("_stamp")).otherwise(F.col("last_updated_at")).alias(
-            "last_updated_at"
-        ),
+    t = checkout_totals(F.coalesce("_gross", zero), F.coalesce("_discount", zero))
+    joined = orders.withColumn("has_header", F.lit(True)).join(sums, "order_id", "full")
+    diffs = {"gross": "gross", "discount": "discount", "subtotal": "subtotal", "vat": "vat", "total_payable": "total"}
+    return joined.select(
+        "order_id", F.coalesce("has_header", F.lit(False)).alias("has_header"), zero_if_null("_lines").alias("lines"),
+        t["total"].alias("due"),
+        *[(F.col(c) - t[k]).cast(TOTAL).alias(f"{k}_diff") for c, k in diffs.items()],
     )
-    return out, bad
 
 
 def latest_status_request(requests: DataFrame) -> DataFrame:

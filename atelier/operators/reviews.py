@@ -85,10 +85,15 @@ def apply_reviews(order_items: DataFrame, requests: DataFrame) -> tuple[DataFram
 
     A review acts on the line whose id, order, product and user all match
     and keeps its approval; a decision sets approval by line id. The two
-    touch different columns, so the last of each per line decides.
+    touch different columns, so the last of each per line decides. A line
+    with a ``placed_seq`` exists only after that request.
     """
     valid, rejected, decisions = review_changes(requests)
     keys = order_items.select("id", "order_id", "product_id", "user_id")
+    if "placed_seq" in order_items.columns:
+        new = order_items.filter(F.col("placed_seq").isNotNull()).select(F.col("id").alias("item_id"), "placed_seq")
+        in_time = F.col("placed_seq").isNull() | (F.col("seq") > F.col("placed_seq"))
+        valid, decisions = (r.join(new, "item_id", "left").filter(in_time).drop("placed_seq") for r in (valid, decisions))
     matched = valid.select(
         F.col("item_id").alias("id"), "order_id", "product_id", "user_id", "seq", "stars", "review"
     ).join(keys, ["id", "order_id", "product_id", "user_id"], "left_semi")

@@ -160,7 +160,7 @@ def refresh_carts_batch(
         next_id = int(shop.cart.agg(F.coalesce(F.max("id"), F.lit(0))).collect()[0][0])
     id_base = spark.createDataFrame([(next_id,)], "_m long")
     out = replay_carts(cart, batch, history=log, id_base=id_base)
-    favorites = refresh_favorites_from(favs, batch, log, out["moved"])
+    favorites = K.refresh_favorites(favs, batch, log, out["moved"])
     inserted = int(out["inserted"].collect()[0]["n"])
     version = (last["version"] + 1) if last else 1
     store.publish(version, {"cart": out["cart"], "favorites": favorites},
@@ -168,23 +168,6 @@ def refresh_carts_batch(
     return version
 
 
-def refresh_favorites_from(favorites: DataFrame, batch: DataFrame, log: DataFrame, moved: DataFrame) -> DataFrame:
-    """The wishlist after one batch: toggles, explicit and pending adds, and moves.
-
-    ``moved`` are the moves to the wishlist that took a line, from the cart
-    replay of the same batch; pending adds read the whole log for the
-    session's earlier pending item.
-    """
-    events = K.favorite_events(log)
-    events = events.join(batch.select("seq"), "seq", "left_semi")
-    removes = batch.filter(F.col("op") == "move_to_cart").select(
-        "user_id", "product_id", "seq", F.lit(False).alias("present")
-    )
-    adds = moved.select("user_id", "product_id", "seq", F.lit(True).alias("present"))
-    toggles = batch.filter(F.col("op") == "fav_toggle").select("user_id", "product_id", "seq")
-    return K.apply_set_events(favorites, events.unionByName(removes).unionByName(adds), toggles)
-
-
 def run_refresh(spark: SparkSession, root: str, job: str, store_root: str | None = None, batches=None) -> SnapshotStore:
     """Run the cart and wishlist refresh over the whole log, optionally in seq batches."""
     shop = Shop(spark, root)

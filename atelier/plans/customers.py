@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atelier.operators import customers as U
 from atelier.plans.publish import publish_one
+from atelier.session import run_folder
+from atelier.sources.deltas import DeltaStore
 from atelier.sources.tables import Shop
 
 AS_OF = "2025-12-31 12:00:00"
@@ -42,9 +45,12 @@ def validate_signups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_users(spark: SparkSession, root: str) -> DataFrame:
-    """Insert accepted signups and publish them as the users to append."""
+    """Append accepted signups to the users table; the other users are not written again."""
     shop = Shop(spark, root)
-    return publish_one(spark, "register_users", "new_users", U.register_users(shop.ops("signup"), shop.users))
+    store = DeltaStore(spark, run_folder(spark, "register_users"), {"shop_users": shop.users}, {"shop_users": ["id"]})
+    new = U.register_users(shop.ops("signup"), shop.users)
+    version = store.publish({"shop_users": U.user_rows(new).withColumn("deleted", F.lit(False))}, {}, {"registered": new})
+    return store.read_other(version, "registered")
 
 
 def default_address(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,17 @@ def apply_order_status(spark: SparkSession, root: str) -> DataFrame:
     out, rejects = O.apply_order_status(shop.orders, shop.ops("order_status"))
     store = new_store(spark, "apply_order_status")
     store.publish(1, {"orders": out, "rejects": rejects}, {})
-    return store.read(1, "orders")
+    return store.read(1, "orders").select("order_id", "user_id", "status", "last_updated_at")
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return O.order_status_history(shop.orders, shop.ops("order_status"))
+
+
+def audit_orders(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return O.audit_orders(shop.orders, shop.order_items)
 
 
 def latest_status_request(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from atelier.sources import schemas as S
+from atelier.sources.snapshots import nothing_stored
 from atelier.sources.tables import read_table, unique_requests
 
 
@@ -54,8 +55,9 @@ def archive_requests(spark: SparkSession, requests: DataFrame, path: str) -> Dat
     try:
         archived = spark.read.schema(_archive_schema(requests)).parquet(path).select("seq")
         fresh = fresh.join(archived, "seq", "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
     # Range partitioning on (day, seq) keeps each day's rows in few tasks, so
     # the archive gets few files per day even when one day is very busy.
     fresh.repartitionByRange("day", "seq").write.mode("append").partitionBy("day").parquet(path)

@@ -16,6 +16,11 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -25,7 +30,9 @@ class SnapshotStore:
         """Committed versions with their metadata, oldest first."""
         try:
             rows = self.spark.read.text(f"{self.root}/_commits").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_stored(error):
+                raise
             return []
         out = [json.loads(r.value) for r in rows if r.value.strip()]
         return sorted(out, key=lambda m: m["version"])
@@ -64,13 +71,12 @@ def append_new_rows(spark: SparkSession, df: DataFrame, path: str, key: str, sch
     try:
         stored = spark.read.schema(schema).parquet(path).select(key)
         df = df.join(stored, key, "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
     df.write.mode("append").parquet(path)
 
 
 def first_row(df: DataFrame) -> dict:
     """The single row of a global aggregate as a dict."""
     return df.limit(1).collect()[0].asDict()
-
-

@@ -272,15 +272,14 @@ def resolve_promos(log, promos):
 def apply_order_status(order_rows, log):
     orders = {o["order_id"]: dict(o) for o in order_rows}
     for r in log:
-        if r["op"] != "order_status":
+        if r["op"] != "order_status" or not r["status"]:
             continue
         o = orders.get(r["order_id"])
         if o is None:
             continue
         if r["channel"] == "staff":
-            if r["status"] is not None and r["status"] != "":
-                o["status"] = r["status"]
-                o["last_updated_at"] = r["ts"]
+            o["status"] = r["status"]
+            o["last_updated_at"] = r["ts"]
         elif r["channel"] == "member" and o["user_id"] == r["user_id"]:
             o["status"] = r["status"]
     return orders
