@@ -433,3 +433,31 @@ def read_csv_lines(spark, path: str) -> DataFrame:
     quoted = lambda c: F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
     spelled = [F.when(F.col(f).rlike('[,"\r\n]'), quoted(F.col(f))).otherwise(F.coalesce(f, F.lit(""))) for f in fields]
     return rows.select("order_id", F.concat_ws(",", *spelled).alias("line"))
+
+
+# Products of one order that a task pairs with as many others.
+BASKET_PART = 1000
+
+
+def bought_together(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Products that share orders, the most frequent partner first.
+
+    A basket is the set of existing products in one order. Its products are
+    dealt out to parts, and every two parts are paired on their own, so a huge
+    order makes many tasks of bounded size instead of one.
+    """
+    existing = products.select(F.col("id").alias("product_id"))
+    held = order_items.select("order_id", "product_id").distinct().join(existing, "product_id", "left_semi")
+    sizes = held.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BASKET_PART).cast("int").alias("_parts"))
+    own = F.pmod(F.xxhash64("product_id"), F.col("_parts")).cast("int")
+    dealt = held.join(sizes, "order_id").withColumn("_own", own)
+    every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    left = dealt.select("order_id", "product_id", F.col("_own").alias("_a"), every.alias("_b"))
+    right = dealt.select("order_id", F.col("product_id").alias("other_id"), F.col("_own").alias("_b"), every.alias("_a"))
+    pairs = left.join(right, ["order_id", "_a", "_b"]).filter(F.col("product_id") < F.col("other_id"))
+    counts = count_by(pairs, ["product_id", "other_id"], "baskets")
+    both = counts.unionByName(counts.select(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id"), "baskets"))
+    order = Window.partitionBy("product_id").orderBy(F.desc("baskets"), "other_id")
+    return both.join(count_by(held, ["product_id"], "_orders"), "product_id").select(
+        "product_id", "other_id", "baskets", (F.col("baskets") / F.col("_orders")).alias("share"), F.row_number().over(order).alias("rank")
+    )

@@ -81,3 +81,8 @@ def export_orders_csv(spark: SparkSession, root: str, path: str | None = None) -
     path = path or run_folder(spark, "export_orders_csv")
     O.write_orders_csv(Shop(spark, root).orders, path)
     return O.read_csv_lines(spark, path)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return O.bought_together(shop.order_items, shop.products)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atelier.operators import reviews as R
 from atelier.plans.publish import new_store, publish_one
+from atelier.session import checkpoint_root
 from atelier.sources.tables import Shop
 
 
@@ -50,12 +51,13 @@ def moderate_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Apply the log's reviews, refresh ratings, and publish both snapshots together."""
     shop = Shop(spark, root)
     lines, rejected = R.apply_reviews(shop.order_items, shop.ops("review", "review_decision"))
-    store = new_store(spark, "moderate_reviews")
-    store.publish(1, {"order_items": lines, "rejects": rejected}, {})
-    lines = store.read(1, "order_items", shop.order_items.schema)
+    checkpoint_root(spark)
+    lines = lines.checkpoint()
     ratings = R.refresh_ratings(shop.products, lines)
-    store.publish(2, {"products": R.with_ratings(shop.products, ratings), "ratings": ratings}, {})
-    return store.read(2, "ratings")
+    store = new_store(spark, "moderate_reviews")
+    products = R.with_ratings(shop.products, ratings)
+    store.publish(1, {"order_items": lines, "products": products, "ratings": ratings, "rejects": rejected}, {})
+    return store.read(1, "ratings")
 
 
 def validate_required(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from atelier.operators import inventory as I
 from atelier.operators.carts import max_id
 from atelier.operators.shop import KEYS, replay_shop
-from atelier.session import run_folder
+from atelier.session import checkpoint_root, run_folder
 from atelier.sources.deltas import DeltaStore, changed_rows, count_changes
 from atelier.sources.tables import Shop
 
@@ -41,6 +41,10 @@ def apply_next_batch(shop: Shop, store: DeltaStore, upto_seq: int | None = None)
     top = batch.agg(F.max("seq")).first()[0]
     if top is None:
         return None
+    # Nearly every table reads the batch, so repeated deliveries are dropped once.
+    checkpoint_root(shop.spark)
+    batch = batch.checkpoint()
+    history = history if last else batch
     tables = {name: store.read(name) for name in KEYS}
     ids = {}
     for name in ("shop_cart", "shop_addresses"):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from atelier.operators import changes as C
 from atelier.operators import products as P
-from atelier.plans.publish import publish_one
+from atelier.plans.publish import new_store, publish_one
 from atelier.session import run_folder
 from atelier.sources import scan as SC
 from atelier.sources.tables import Shop
@@ -33,3 +35,25 @@ def apply_product_changes(spark: SparkSession, root: str) -> DataFrame:
     return publish_one(spark, "apply_product_changes", "products", out).select(
         "id", "title", "slug", "price", "discount_pct", "main_image", "best_seller"
     )
+
+
+def apply_category_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply changes of the category menu, publish both tables and the rejects together, and list the menu."""
+    shop = Shop(spark, root)
+    out = C.category_changes(shop.categories, shop.subcategories, shop.edits)
+    store = new_store(spark, "apply_category_changes")
+    store.publish(1, out, {})
+    categories = store.read(1, "categories").withColumns({"kind": F.lit("category"), "category_id": F.lit(None).cast("bigint")})
+    parts = store.read(1, "subcategories").withColumn("kind", F.lit("subcategory"))
+    return categories.unionByName(parts, allowMissingColumns=True).select(
+        "kind", "id", "category_id", "name", "status", "image", "wear_type", "is_accessory", "created_at"
+    )
+
+
+def apply_profile_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply profile forms and publish the users table with all its columns."""
+    shop = Shop(spark, root)
+    users, rejects = C.profile_changes(shop.users, shop.edits)
+    store = new_store(spark, "apply_profile_changes")
+    store.publish(1, {"users": users, "rejects": rejects}, {})
+    return store.read(1, "users").select("id", *C.PROFILE_FIELDS)

@@ -10,7 +10,7 @@ from pyspark.sql.utils import AnalysisException
 
 from atelier.sources import schemas as S
 from atelier.sources.snapshots import nothing_stored
-from atelier.sources.tables import read_table, unique_requests
+from atelier.sources.tables import check_schema, read_table, unique_requests
 
 
 def table_health(name: str, df: DataFrame) -> DataFrame:
@@ -36,8 +36,10 @@ def table_health(name: str, df: DataFrame) -> DataFrame:
 
 
 def scan_tables(spark: SparkSession, root: str, names=None) -> DataFrame:
-    """Read every shop table with its declared schema and report its health."""
+    """Check every shop table against its declared schema, read it and report its health."""
     names = list(names or S.SHOP_TABLES)
+    for name in names:
+        check_schema(spark, root, name)
     parts = [table_health(n, read_table(spark, root, n)) for n in names]
     return reduce(DataFrame.unionByName, parts)
 

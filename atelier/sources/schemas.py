@@ -88,6 +88,10 @@ REQUESTS = _struct(
     ("payload", STR),
 )
 
+EDITS = _struct(
+    ("seq", LONG), ("ts", TS), ("channel", STR), ("op", STR), ("user_id", LONG), ("category_id", LONG), ("payload", STR),
+)
+
 # Table name -> declared schema, in the order a full scan reports them.
 SHOP_TABLES: dict[str, T.StructType] = {
     "shop_categories": CATEGORIES,
@@ -103,6 +107,8 @@ SHOP_TABLES: dict[str, T.StructType] = {
     "shop_order_items": ORDER_ITEMS,
     "shop_requests": REQUESTS,
 }
+# A log of its own, which table scans leave out.
+OTHER_TABLES = {"shop_edits": EDITS}
 
 # Sizes of each wear type in display order; a size's ord is its 1-based position.
 SIZES: dict[str, list[str]] = {

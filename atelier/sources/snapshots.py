@@ -10,11 +10,15 @@ may be any file system the cluster shares.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+WRITES_AT_A_TIME = 4
+
 
 def nothing_stored(error: AnalysisException) -> bool:
     """Whether a read failed because its path does not exist yet."""
@@ -54,9 +58,16 @@ class SnapshotStore:
         return reader.parquet(self.path(version, table))
 
     def publish(self, version: int, tables: dict[str, DataFrame], meta: dict) -> None:
-        """Write every table of a version, then its commit record."""
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(version, name))
+        """Write every table of a version, then its commit record.
+
+        Some tables are written at a time, as small ones leave most cores idle.
+        """
+
+        def write(name: str) -> None:
+            tables[name].write.mode("overwrite").parquet(self.path(version, name))
+
+        with ThreadPoolExecutor(WRITES_AT_A_TIME) as pool:
+            list(pool.map(inheritable_thread_target(self.spark)(write), tables))
         record = json.dumps({"version": version, **meta}, sort_keys=True)
         (
             self.spark.createDataFrame([(record,)], "value string")

@@ -21,10 +21,26 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one shop table with its declared schema."""
-    schema = S.SHOP_TABLES[name]
+    schema = (S.SHOP_TABLES | S.OTHER_TABLES)[name]
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def check_schema(spark: SparkSession, root: str, name: str) -> None:
+    """Fail when the stored files lack a declared column or hold it with another type.
+
+    A read with a declared schema alone would widen an int column and fill a
+    missing one with nulls. Only file footers are read.
+    """
+    stored = {f.name: f.dataType for f in spark.read.option("mergeSchema", True).parquet(table_path(root, name)).schema}
+    wrong = [
+        f"{f.name}: {stored[f.name].simpleString() if f.name in stored else 'missing'} instead of {f.dataType.simpleString()}"
+        for f in S.SHOP_TABLES[name]
+        if stored.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise ValueError(f"{name} doesn't have its declared schema: {'; '.join(wrong)}")
+
+
 def unique_requests(requests: DataFrame) -> DataFrame:
     """One row per seq: a request delivered several times counts once.
 
@@ -93,6 +109,11 @@ class Shop:
     def raw_requests(self) -> DataFrame:
         return self.table("shop_requests")
 
+    @cached_property
+    def edits(self) -> DataFrame:
+        """The log of profile and category forms with repeated deliveries removed."""
+        return unique_requests(self.table("shop_edits"))
+
     @cached_property
     def requests(self) -> DataFrame:
         """The request log with repeated deliveries removed."""

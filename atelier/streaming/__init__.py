@@ -1,11 +1,15 @@
 """Structured Streaming jobs that keep snapshots current as requests arrive.
 
 Each job reads the request log as a file stream with a declared schema and
-applies every micro-batch with the batch job of the same name through
-``foreachBatch``. A micro-batch publishes one snapshot version tagged with
-its batch id, so a replayed batch id is skipped; requests at or below the
-last applied seq go to a rejects table; the stream checkpoint lets a
-restarted query resume where it stopped.
+applies every micro-batch with the operators of the batch job of the same name.
+A micro-batch publishes one version tagged with its batch id, so a batch that is
+delivered again is skipped, and the stream's checkpoint lets a restarted query
+resume where it stopped.
+
+Orders, stock and ratings publish only rows that changed. They remember the
+last applied seq of each key, so a request counts as late only when a later one
+for the same order, product or order line was applied before it. Late requests
+go to the version's rejects.
 """
 
 from __future__ import annotations
@@ -18,24 +22,25 @@ from pyspark.sql import functions as F
 from atelier.operators import orders as O
 from atelier.operators import reviews as R
 from atelier.plans.carts import refresh_carts_batch
+from atelier.plans.checkout import placed_lines
+from atelier.plans.inventory import changed_stock, stock_store
 from atelier.session import run_folder
 from atelier.sources import schemas as S
+from atelier.sources.deltas import DeltaStore, changed_rows
 from atelier.sources.snapshots import SnapshotStore, append_new_rows
 from atelier.sources.tables import Shop, table_path, unique_requests
 
 
 def request_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The request log as a stream of Parquet files, read with the declared schema."""
+    """The request log as a stream of Parquet files, read with the declared schema.
+
+    A pattern that matches only ``source`` stands for a single file as well as for a folder.
+    """
     reader = spark.readStream.schema(S.REQUESTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.getFileStatus(path).isDirectory():
-        # A single-file table: watch its folder for that file name only.
-        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
-    return reader.parquet(source)
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -48,78 +53,75 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     query.awaitTermination()
 
 
-def _split(store: SnapshotStore, batch: DataFrame, batch_id: int, rejects_root: str):
-    """Drop repeated deliveries; send requests at or below the applied seq to rejects."""
-    last = store.latest()
-    after = last["last_seq"] if last else None
-    reqs = unique_requests(batch)
-    if after is None:
-        return last, reqs
-    late = reqs.filter(F.col("seq") <= after)
-    late.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(rejects_root)
-    return last, reqs.filter(F.col("seq") > after)
+# ---------------------------------------------------------------- progress per key
 
 
-def _done(store: SnapshotStore, batch_id: int) -> bool:
-    return any(m.get("batch_id") == batch_id for m in store.commits())
+def _no_progress(spark: SparkSession, key: str, dtype: str) -> DataFrame:
+    return spark.createDataFrame([], f"{key} {dtype}, seq long")
 
 
-def stream_changes(
+def split_late(events: DataFrame, progress: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Events after the last applied seq of their key, and the late ones."""
+    applied = progress.withColumnRenamed("seq", "_applied")
+    seen = events.join(applied, key, "left")
+    is_late = F.coalesce(F.col("seq") <= F.col("_applied"), F.lit(False))
+    return seen.filter(~is_late).select(*events.columns), seen.filter(is_late).select(*events.columns)
+
+
+def next_progress(events: DataFrame, key: str) -> DataFrame:
+    """The last applied seq of each key named by ``events``, as changed rows."""
+    return events.groupBy(key).agg(F.max("seq").alias("seq")).withColumn("deleted", F.lit(False))
+
+
+def stream_order_status(
     spark: SparkSession, root: str, source: str | None = None, work: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep member carts and wishlists current from the request stream; returns the final cart."""
-    work = work or run_folder(spark, "stream_changes")
+    """Keep order statuses current from the request stream; returns the final orders."""
+    work = work or run_folder(spark, "stream_order_status")
     shop = Shop(spark, root)
-    store = SnapshotStore(spark, f"{work}/snapshots")
-    log_path = f"{work}/log"
+    keys = {"orders": ["order_id"], "progress": ["order_id"]}
+    bases = {"orders": shop.orders, "progress": _no_progress(spark, "order_id", "string")}
+    store = DeltaStore(spark, f"{work}/snapshots", bases, keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _done(store, batch_id):
+        if store.done(batch_id):
             return
-        _, fresh = _split(store, batch, batch_id, f"{work}/rejects")
-        append_new_rows(spark, fresh, log_path, "seq", S.REQUESTS)
-        log = spark.read.schema(S.REQUESTS).parquet(log_path)
-        refresh_carts_batch(shop, store, log, meta={"batch_id": batch_id})
+        requests = unique_requests(O.status_requests(batch))
+        fresh, late = split_late(requests, store.read("progress"), "order_id")
+        changed = O.changed_statuses(store.read("orders"), fresh).withColumn("deleted", F.lit(False))
+        rejects = O.rejected_statuses(fresh).unionByName(late.select("seq", "order_id", F.lit("late").alias("reason")))
+        progress = next_progress(fresh.filter(F.col("order_id").isNotNull()), "order_id")
+        store.publish({"orders": changed, "progress": progress}, {"batch_id": batch_id}, {"rejects": rejects})
 
-    _run(request_stream(spark, source or table_path(root, "shop_requests"), files_per_batch), handle,
-         f"{work}/checkpoint")
-    last = store.latest()
-    if last is None:
-        return shop.cart
-    return store.read(last["version"], "cart", S.CART)
+    _run(request_stream(spark, source or table_path(root, "shop_requests"), files_per_batch), handle, f"{work}/checkpoint")
+    return store.read("orders").select("order_id", "user_id", "status", "last_updated_at")
 
 
-def stream_order_status(
+def stream_stock(
     spark: SparkSession, root: str, source: str | None = None, work: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep order statuses current from the request stream; returns the final orders."""
-    work = work or run_folder(spark, "stream_order_status")
+    """Keep stock current from staff counts and completed checkouts; returns the final stock."""
+    work = work or run_folder(spark, "stream_stock")
     shop = Shop(spark, root)
-    store = SnapshotStore(spark, f"{work}/snapshots")
-    cols = ["order_id", "user_id", "status", "last_updated_at"]
+    store = stock_store(shop, f"{work}/snapshots", progress=_no_progress(spark, "product_id", "long"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _done(store, batch_id):
-            return
-        last, fresh = _split(store, batch.filter(F.col("op") == "order_status"), batch_id, f"{work}/rejects")
-        top = fresh.agg(F.max("seq").alias("m")).collect()[0]["m"]
-        if top is None:
+        if store.done(batch_id):
             return
-        base = store.read(last["version"], "orders", S.ORDERS) if last else shop.orders
-        out, bad = O.apply_order_status(base, fresh)
-        full = base.drop("status", "last_updated_at").join(
-            out.select("order_id", "status", "last_updated_at"), "order_id"
-        ).select(*base.columns)
-        version = (last["version"] + 1) if last else 1
-        store.publish(version, {"orders": full, "rejects": bad}, {"last_seq": int(top), "batch_id": batch_id})
-
-    _run(request_stream(spark, source or table_path(root, "shop_requests"), files_per_batch), handle,
-         f"{work}/checkpoint")
-    last = store.latest()
-    base = store.read(last["version"], "orders", S.ORDERS) if last else shop.orders
-    return base.select(*cols)
+        requests, progress = unique_requests(batch.filter(F.col("op").isin("stock_count", "checkout"))), store.read("progress")
+        counts, late_counts = split_late(requests.filter(F.col("op") == "stock_count"), progress, "product_id")
+        lines, late_lines = split_late(placed_lines(requests), progress, "product_id")
+        keyed = [df.select("product_id", "seq") for df in (counts, lines, late_counts, late_lines)]
+        changes = {
+            "stock": changed_stock(shop, store.read("stock"), counts, lines),
+            "progress": next_progress(keyed[0].union(keyed[1]).filter(F.col("product_id").isNotNull()), "product_id"),
+        }
+        store.publish(changes, {"batch_id": batch_id}, {"rejects": keyed[2].union(keyed[3]).distinct()})
+
+    _run(request_stream(spark, source or table_path(root, "shop_requests"), files_per_batch), handle, f"{work}/checkpoint")
+    return store.read("stock").withColumn("oversold", F.col("qty") < 0)
 
 
 def stream_ratings(
@@ -128,49 +130,93 @@ def stream_ratings(
 ) -> DataFrame:
     """Keep product ratings current from review requests; returns (id, reviews, overall_rating).
 
-    Each micro-batch applies its reviews and decisions to the order lines and
-    recomputes ratings only for the products whose lines it touched; an
-    edited review replaces its line's stars, so nothing is double counted.
+    A micro-batch changes the order lines it names and rates only their
+    products again; the first one brings all stored ratings up to date. An
+    edited review replaces its line's stars, so nothing is counted twice.
     """
     work = work or run_folder(spark, "stream_ratings")
     shop = Shop(spark, root)
-    store = SnapshotStore(spark, f"{work}/snapshots")
-    ratings_schema = "id long, reviews long, overall_rating decimal(5,4)"
+    keys = {"order_items": ["id"], "products": ["id"], "progress": ["item_id"]}
+    bases = {"order_items": shop.order_items, "products": shop.products, "progress": _no_progress(spark, "item_id", "long")}
+    store = DeltaStore(spark, f"{work}/snapshots", bases, keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _done(store, batch_id):
+        if store.done(batch_id):
             return
-        reviews = batch.filter(F.col("op").isin("review", "review_decision"))
-        last, fresh = _split(store, reviews, batch_id, f"{work}/rejects")
-        top = fresh.agg(F.max("seq").alias("m")).collect()[0]["m"]
-        if top is None:
+        requests = unique_requests(batch.filter(F.col("op").isin("review", "review_decision")))
+        fresh, late = split_late(requests, store.read("progress"), "item_id")
+        lines, products = store.read("order_items"), store.read("products")
+        named = lines.join(fresh.select(F.col("item_id").alias("id")), "id", "left_semi").select(*lines.columns)
+        after, rejected = R.apply_reviews(named, fresh)
+        if store.latest():
+            products = products.join(named.select(F.col("product_id").alias("id")), "id", "left_semi").select(*products.columns)
+        all_lines = lines.join(after.select("id"), "id", "left_anti").select(*lines.columns).unionByName(after)
+        rated = R.with_ratings(products, R.refresh_ratings(products, all_lines))
+        changes = {
+            "order_items": changed_rows(named, after, ["id"]),
+            "products": changed_rows(products, rated, ["id"]),
+            "progress": next_progress(fresh.filter(F.col("item_id").isNotNull()), "item_id"),
+        }
+        rejects = rejected.unionByName(late.select("seq", "item_id", F.lit("late").alias("reason")))
+        store.publish(changes, {"batch_id": batch_id}, {"rejects": rejects})
+
+    _run(request_stream(spark, source or table_path(root, "shop_requests"), files_per_batch), handle, f"{work}/checkpoint")
+    return R.refresh_ratings(store.read("products"), store.read("order_items"))
+
+
+# ---------------------------------------------------------------- carts and wishlists
+
+
+def _stream_carts(
+    shop: Shop, source: str | None, work: str, files_per_batch: int | None
+) -> SnapshotStore:
+    """Apply cart and wishlist requests to both snapshots.
+
+    New lines are numbered in seq order over all users, so here a request is
+    late when any later one has been applied. Late ones go to a rejects folder
+    of their batch, which a retry writes anew.
+    """
+    spark = shop.spark
+    store = SnapshotStore(spark, f"{work}/snapshots")
+    log_path = f"{work}/log"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        last = store.latest()
+        if any(m.get("batch_id") == batch_id for m in store.commits()):
             return
+        requests = unique_requests(batch)
         if last:
-            lines = store.read(last["version"], "order_items", S.ORDER_ITEMS)
-            ratings = store.read(last["version"], "ratings", ratings_schema)
-        else:
-            lines = shop.order_items
-            ratings = R.refresh_ratings(shop.products, lines)
-        new_lines, rejected = R.apply_reviews(lines, fresh)
-        touched = fresh.filter(F.col("op") == "review").select(F.col("product_id").alias("id")).unionByName(
-            lines.join(fresh.select(F.col("item_id").alias("id")), "id", "left_semi").select(
-                F.col("product_id").alias("id")
-            )
-        ).distinct()
-        prods = shop.products.join(touched, "id", "left_semi")
-        fresh_ratings = R.refresh_ratings(
-            prods.drop("overall_rating").join(ratings.select("id", "overall_rating"), "id"), new_lines
-        )
-        next_ratings = ratings.join(touched, "id", "left_anti").unionByName(fresh_ratings)
-        version = (last["version"] + 1) if last else 1
-        store.publish(
-            version, {"order_items": new_lines, "ratings": next_ratings, "rejects": rejected},
-            {"last_seq": int(top), "batch_id": batch_id},
-        )
-
-    _run(request_stream(spark, source or table_path(root, "shop_requests"), files_per_batch), handle,
-         f"{work}/checkpoint")
+            late = F.col("seq") <= last["last_seq"]
+            requests.filter(late).write.mode("overwrite").parquet(f"{work}/rejects/batch={batch_id}")
+            requests = requests.filter(~late)
+        append_new_rows(spark, requests, log_path, "seq", S.REQUESTS)
+        log = spark.read.schema(S.REQUESTS).parquet(log_path)
+        refresh_carts_batch(shop, store, log, meta={"batch_id": batch_id})
+
+    _run(request_stream(spark, source or table_path(shop.root, "shop_requests"), files_per_batch), handle, f"{work}/checkpoint")
+    return store
+
+
+def stream_changes(
+    spark: SparkSession, root: str, source: str | None = None, work: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep member carts current from the request stream; returns the final cart."""
+    shop = Shop(spark, root)
+    store = _stream_carts(shop, source, work or run_folder(spark, "stream_changes"), files_per_batch)
+    last = store.latest()
+    return store.read(last["version"], "cart", S.CART) if last else shop.cart
+
+
+def stream_favorites(
+    spark: SparkSession, root: str, source: str | None = None, work: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep wishlists current from the request stream; returns the final pairs.
+
+    Moves to the wishlist depend on the cart lines they name, so carts are kept along with them.
+    """
+    shop = Shop(spark, root)
+    store = _stream_carts(shop, source, work or run_folder(spark, "stream_favorites"), files_per_batch)
     last = store.latest()
-    if last is None:
-        return R.refresh_ratings(shop.products, shop.order_items)
-    return store.read(last["version"], "ratings", ratings_schema)
+    return store.read(last["version"], "favorites", S.FAVORITES) if last else shop.favorites.distinct()

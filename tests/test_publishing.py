@@ -10,8 +10,11 @@ from atelier import streaming
 from atelier.operators import orders as O
 from atelier.operators import reviews as R
 from atelier.operators.replay import replay_carts
+from atelier.plans import carts as cart_jobs
 from atelier.plans import checkout
+from atelier.plans import inventory as stock_jobs
 from atelier.plans import tables as table_jobs
+from atelier.sources import deltas
 from atelier.sources import schemas as S
 from atelier.sources.tables import Shop
 
@@ -92,6 +95,38 @@ def test_stream_ratings_equals_batch(spark, shop, split_log, tmp_path):
     assert rows(got, cols) == rows(want, cols)
 
 
+def test_stream_stock_equals_batch(spark, shop, split_log, tmp_path):
+    got = streaming.stream_stock(spark, shop.root, source=split_log, work=str(tmp_path / "k"), files_per_batch=1)
+    want = stock_jobs.refresh_stock(spark, shop.root, str(tmp_path / "batch"))
+    cols = ["product_id", "size", "wear_type", "ord", "qty", "oversold"]
+    assert rows(got, cols) == rows(want, cols)
+    # a second run finds no request after the last applied one
+    assert rows(stock_jobs.refresh_stock(spark, shop.root, str(tmp_path / "batch")), cols) == rows(want, cols)
+
+
+def test_stream_favorites_equals_batch(spark, shop, split_log, tmp_path):
+    got = streaming.stream_favorites(spark, shop.root, source=split_log, work=str(tmp_path / "f"), files_per_batch=1)
+    assert rows(got, ["user_id", "product_id"]) == rows(cart_jobs.refresh_favorites(spark, shop.root), ["user_id", "product_id"])
+
+
+def test_a_request_is_late_only_for_its_own_key(spark):
+    progress = spark.createDataFrame([("a", 10)], "order_id string, seq long")
+    events = spark.createDataFrame([("a", 9), ("a", 10), ("a", 11), ("b", 2), (None, 1)], "order_id string, seq long")
+    fresh, late = streaming.split_late(events, progress, "order_id")
+    assert {tuple(r) for r in fresh.collect()} == {("a", 11), ("b", 2), (None, 1)}
+    assert {tuple(r) for r in late.collect()} == {("a", 9), ("a", 10)}
+
+
+def test_versions_hold_only_changed_rows(spark, tmp_path):
+    base = spark.createDataFrame([(i, None if i % 2 else "x") for i in range(50)], "id long, name string")
+    store = deltas.DeltaStore(spark, str(tmp_path), {"t": base}, {"t": ["id"]})
+    after = base.filter("id <> 3").withColumn("name", F.when(F.col("id") == 7, "new").otherwise(F.col("name"))).union(spark.createDataFrame([(90, None)], base.schema))
+    version = store.publish({"t": deltas.changed_rows(base, after, ["id"])}, {})
+    assert {(r.id, r.name, r.deleted) for r in store.read_other(version, "t").collect()} == {(3, None, True), (7, "new", False), (90, None, False)}
+    store.publish({"t": deltas.changed_rows(store.read("t"), base, ["id"])}, {})
+    assert rows(store.read("t"), ["id", "name"]) == rows(base, ["id", "name"])
+
+
 def test_scan_reports_every_table(spark, shop):
     got = {r.table_name: r for r in table_jobs.scan_tables(spark, shop.root).collect()}
     assert set(got) == set(S.SHOP_TABLES)

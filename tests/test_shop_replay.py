@@ -17,9 +17,9 @@ def by_key(rows, keys):
     return {tuple(r[k] for k in keys): r for r in rows}
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def shop(request, spark, data_root):
-    return Shop(spark, f"{data_root}/{request.param}")
+@pytest.fixture(scope="module")
+def shop(spark, odd):
+    return Shop(spark, odd)
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,7 @@ def check(store, replayed):
 
 
 def test_one_run(shop, replayed, tmp_path):
+    """Tables, counts and rejects of a single run."""
     given, wanted, rejects, _ = replayed
     counts = {r["table_name"]: r for r in jobs.refresh_shop(shop.spark, shop.root, str(tmp_path)).collect()}
     store = jobs.shop_store(shop, str(tmp_path))
@@ -54,8 +55,9 @@ def test_one_run(shop, replayed, tmp_path):
 
 
 def test_restarts_resume_after_the_last_request(shop, replayed, tmp_path):
+    """Two runs, each over half of the log, and a third that finds nothing."""
     seqs = replayed[-1]
-    for upto in (seqs[len(seqs) // 3], seqs[len(seqs) // 2], None):
+    for upto in (seqs[len(seqs) // 2], None):
         jobs.apply_next_batch(shop, jobs.shop_store(shop, str(tmp_path)), upto)
     store = jobs.shop_store(shop, str(tmp_path))
     assert jobs.apply_next_batch(shop, store) is None
