@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent
 # Shingles held by this share of a sample of so many sets are ordered last.
 SAMPLE_SETS, COMMON_SHARE = 2000, 0.01
-RANGE_SHINGLES = 2_000_000
+RANGE_SHINGLES = 1_000_000
+# Texts are turned into sets in slices of about so many bytes.
+SLICE_BYTES = 2 << 20
 # Groups are first compared with one hub for each of the so many smallest hashes among their shared shingles.
 HUBS = 8
 # Hubs go on joining components while a turn links more than this share of the sets; all pairs still open follow.
@@ -60,14 +63,26 @@ def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return flat, sizes, names.view(np.int64)
 
 
-def _name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of bounded text; only a longer text makes one longer."""
     for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
+def _name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
         _, sizes, names = _sets(batch)
         yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), pa.array(names)], ["doc_id", "n_shingles", "set_id"])
 
 
 def _explode_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         flat, _, _ = _sets(batch)
         yield pa.record_batch([pa.array(flat.view(np.int64))], ["shingle"])
 
@@ -128,7 +143,7 @@ def _deal_shingles(common: np.ndarray, parts: int):
     """Shingles of each distinct set, packed by range of the hash; common ones by their set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             flat, sizes, names = _sets(batch)
             first = np.zeros(len(names), bool)
             first[np.unique(names, return_index=True)[1]] = True
@@ -148,7 +163,7 @@ def _count_range(parts: int):
 
     def run(table: pa.Table) -> pa.Table:
         often = table["common"]
-        names, sizes, shingles, _ = _unpack(table.filter(pa.compute.invert(often)))
+        names, sizes, shingles, _ = _unpack(table.filter(pc.invert(often)))
         order = np.argsort(shingles)
         near = np.diff(shingles[order]) == 0
         order = order[np.append(near, False) | np.append(False, near)] if len(order) else order
