@@ -45,6 +45,8 @@ SLICE_BYTES = 2 << 20
 HUBS = 8
 # Hubs go on joining components while a turn links more than this share of the sets; all pairs still open follow.
 MERGED_SHARE = 0.01
+# Slots of the parity tables that bound how much two sets have in common; a power of two.
+PARITY_SLOTS = 1024
 
 _TOKEN = np.uint64((1 << 48) - 1)
 _EVERYWHERE = np.uint32(0xFFFFFFFF)
@@ -189,7 +191,13 @@ def _count_range(parts: int):
     return run
 
 
-_CANDIDATE = "set_id long, size long, prefix array<long>, shared array<long>"
+_CANDIDATE = "set_id long, size long, prefix array<long>, shared array<long>, bits array<long>"
+
+
+def _parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each slot of a small table: whether an odd number of shingles falls there."""
+    odd = np.bincount((shingles & (PARITY_SLOTS - 1)).astype(np.int64), minlength=PARITY_SLOTS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def _choose_prefixes(table: pa.Table) -> pa.Table:
@@ -198,7 +206,7 @@ def _choose_prefixes(table: pa.Table) -> pa.Table:
     order = np.lexsort((shingles, held, names))
     names, sizes, shingles = names[order], sizes[order].astype(np.int64), shingles[order].view(np.int64)
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(names)) + 1, [len(names)]]) if len(names) else [0]
-    out = {"set_id": [], "size": [], "prefix": [], "shared": []}
+    out = {"set_id": [], "size": [], "prefix": [], "shared": [], "bits": []}
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         shared = np.unique(shingles[a:b])
         size = int(sizes[a])
@@ -209,9 +217,9 @@ def _choose_prefixes(table: pa.Table) -> pa.Table:
             kept = shingles[a:b]
             if len(shared) < b - a:
                 kept = kept[np.sort(np.unique(kept, return_index=True)[1])]
-            for name, value in zip(out, (int(names[a]), size, kept[:left], shared), strict=True):
+            for name, value in zip(out, (int(names[a]), size, kept[:left], shared, _parity_bits(shared)), strict=True):
                 out[name].append(value)
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3]
     return pa.table([pa.array(v, k) for v, k in zip(out.values(), kinds, strict=True)], names=list(out))
 
 
@@ -226,7 +234,7 @@ def common_shingles(docs: DataFrame, sets: DataFrame) -> np.ndarray:
 
 
 def candidate_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sets that may link to another one: ``set_id``, ``size``, ``prefix``, ``shared``."""
+    """Sets that may link to another one: ``set_id``, ``size``, ``prefix``, ``shared`` and the parity ``bits`` of the latter."""
     total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     parts = total // RANGE_SHINGLES + 1
     dealt = docs.mapInArrow(_deal_shingles(common_shingles(docs, sets), parts), _PACKED)
@@ -280,8 +288,8 @@ def _open_places(sets: DataFrame, components: DataFrame) -> DataFrame:
     """
     named = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     component = F.coalesce("component", "set_id").alias("component")
-    places = named.select("set_id", "size", component, F.size("shared").alias("n"), F.posexplode("prefix").alias("k", "shingle"))
-    places = places.withColumn("left", F.col("n") - F.col("k")).withColumn("early", _can_link(F.col("left"), 2 * F.col("size"))).drop("n", "k")
+    places = named.select("set_id", "size", component, "bits", F.size("shared").alias("n"), F.posexplode("prefix").alias("k", "shingle"))
+    places = places.withColumn("left", F.col("n") - F.col("k")).withColumn("early", _can_link(F.col("left"), 2 * F.col("size"))).drop("k")
     ends = places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("early").alias("early"))
     return places.join(ends.filter("early and low <> high").select("shingle"), "shingle")
 
@@ -296,12 +304,27 @@ def _open_hub_pairs(places: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
 
 
+def _most_in_common() -> Column:
+    """An upper bound of the shingles that two sets share.
+
+    Each slot whose parity differs stands for at least one shingle that only one of them has.
+    """
+    differ = F.zip_with("bits_a", "bits_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.floor((F.col("n_a") + F.col("n_b") - F.aggregate(differ, F.lit(0), lambda total, n: total + n)) / 2)
+
+
 def _open_pairs(places: DataFrame) -> DataFrame:
-    """All pairs of an early place and one in a set as large or larger that share a shingle but no component."""
-    side = lambda rows, x: rows.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "component", "left")])
+    """Pairs that share a shingle but no component and may reach the threshold.
+
+    They consist of an early place and one in a set as large or larger. A group
+    of sets that nearly link makes few pairs, as the parity tables rule out most.
+    """
+    columns = ("set_id", "size", "component", "left", "n", "bits")
+    side = lambda rows, x: rows.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in columns])
     ordered = F.struct("size_a", "set_id_a") < F.struct("size_b", "set_id_b")
-    near = _can_link(F.least("left_a", "left_b"), F.col("size_a") + F.col("size_b"))
-    pairs = side(places.filter("early"), "a").join(side(places, "b"), "shingle").filter(ordered & near & (F.col("component_a") != F.col("component_b")))
+    sizes = F.col("size_a") + F.col("size_b")
+    near = _can_link(F.least("left_a", "left_b"), sizes) & _can_link(_most_in_common(), sizes)
+    pairs = side(places.filter("early"), "a").join(side(places, "b"), "shingle").filter((F.col("component_a") != F.col("component_b")) & ordered & near)
     return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
 
 
