@@ -37,7 +37,7 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 # Texts are hashed in slices and counted in groups of slices of about these many bytes.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 GROUP_BYTES = 4 << 20
 # Exact counts leave a task in batches of this many phrases.
 ROWS_TOGETHER = 1 << 14
