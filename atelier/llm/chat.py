@@ -42,47 +42,71 @@ def _role(header: Column) -> Column:
     return unescape(F.replace(F.replace(header, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")))
 
 
-def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: Column | None = None) -> DataFrame:
     """Training windows from rows (conv_id, turn, role, text).
 
-    Returns ``conv_id``, ``window`` from 1, ``formatted``, ``n_repeated``
-    (leading turns repeated from earlier windows) and ``loss``, the (start,
-    length) of each target in characters. Turns that end within the same half
-    budget share a window, so it stays within the budget as long as no turn
-    takes more than half of it; a longer turn is kept whole. Null roles and
-    texts are empty. Rows equal in ``turn`` follow by role and text.
+    Returns ``conv_id``, ``window`` from 1, ``formatted``, ``n_tokens``,
+    ``n_repeated`` (leading turns repeated from earlier windows) and ``loss``,
+    the (start, length) of each target in characters. ``tokens`` gives the
+    length of a turn; without it, its words and a fixed overhead count.
+
+    No window exceeds the budget, system turn and repeated history included,
+    but where the system turn and a single other turn do so by themselves; such
+    a window repeats nothing else. Null roles and texts are empty. Rows equal
+    in ``turn`` follow by role and text. An empty table gives no windows.
     """
-    clean = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    placed = clean.withColumn("pos", F.row_number().over(order))
-    is_system = (F.col("pos") == 1) & (F.col("role") == "system")
-    tokens = F.when(is_system, 0).otherwise(word_count(F.col("text")) + TURN_OVERHEAD)
-    running = Window.partitionBy("conv_id").orderBy("pos")
-    summed = placed.withColumns({"is_system": is_system, "tokens": tokens})
+    text = F.coalesce("text", F.lit(""))
+    cost = F.greatest(F.coalesce(word_count(text) + TURN_OVERHEAD if tokens is None else tokens, F.lit(1)), F.lit(1)).cast("long")
+    clean = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"), cost.alias("cost"))
+    placed = clean.withColumn("pos", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text")))
+    placed = placed.withColumn("is_system", (F.col("pos") == 1) & (F.col("role") == "system"))
+    conversation = Window.partitionBy("conv_id")
+    running = conversation.orderBy("pos")
+    summed = placed.withColumns(
+        {
+            "tokens": F.when(F.col("is_system"), 0).otherwise(F.col("cost")),
+            "left": budget - F.coalesce(F.max(F.when(F.col("is_system"), F.col("cost"))).over(conversation), F.lit(0)),
+        }
+    )
     summed = summed.withColumn("end", F.sum("tokens").over(running.rowsBetween(Window.unboundedPreceding, 0)))
-    half = F.floor((F.col("end") - 1) / (budget // 2))
+    # new turns get what the system turn and the history leave, at least half of it without the history
+    summed = summed.withColumn("room", F.greatest(F.col("left") - history, F.floor(F.col("left") / 2), F.lit(1)))
+    # turns that begin in the same stretch of the running total share a window;
+    # the last one may run over the stretch and gets its own if they don't fit together
+    summed = summed.withColumn("stretch", F.floor((F.col("end") - F.col("tokens")) / F.col("room")))
+    together = F.sum("tokens").over(Window.partitionBy("conv_id", "stretch"))
+    runs_over = (F.col("end") > (F.col("stretch") + 1) * F.col("room")) & (together > F.col("room"))
+    span = 2 * F.col("stretch") + runs_over.cast("long")
+    summed = summed.withColumn("span", span)
     # the system turn belongs to the first window whatever the length of the next turn
-    summed = summed.withColumn("span", F.when(F.col("is_system"), F.lead(half).over(running)).otherwise(half))
-    ranked = summed.withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("span")))
-    whole = Window.partitionBy("conv_id", "window")
-    known = ranked.withColumn("last_end", F.max("end").over(whole)).withColumn("windows", F.max("window").over(Window.partitionBy("conv_id")))
-    near = (F.col("window") < F.col("windows")) & (F.col("last_end") - F.col("end") + F.col("tokens") <= history)
+    summed = summed.withColumn("span", F.when(F.col("is_system"), F.lead("span").over(running)).otherwise(F.col("span")))
+    known = summed.withColumn("window", F.dense_rank().over(conversation.orderBy("span")))
+    known = known.withColumns(
+        {
+            "last_end": F.max("end").over(Window.partitionBy("conv_id", "window")),
+            "next_tokens": F.sum("tokens").over(conversation.orderBy("window").rangeBetween(1, 1)),
+            "windows": F.max("window").over(conversation),
+        }
+    )
+    free = F.least(F.lit(history), F.col("left") - F.col("next_tokens"))
+    near = (F.col("window") < F.col("windows")) & (F.col("last_end") - F.col("end") + F.col("tokens") <= free)
     uses = F.when(F.col("is_system"), F.sequence("window", "windows")).when(near, F.array(F.col("window"), F.col("window") + 1))
     shown = known.withColumn("own", F.col("window")).withColumn("window", F.explode(F.coalesce(uses, F.array("window"))))
 
     head = F.concat(F.lit(START), _header(F.col("role")), F.lit("\n"))
-    parts = shown.select("conv_id", "window", "pos", "role", (F.col("own") == F.col("window")).alias("new"), head.alias("head"), escape(F.col("text")).alias("body"))
+    parts = shown.select("conv_id", "window", "pos", "role", "cost", (F.col("own") == F.col("window")).alias("new"), head.alias("head"), escape(F.col("text")).alias("body"))
     parts = parts.withColumn("part", F.concat("head", "body", F.lit(END)))
     earlier = Window.partitionBy("conv_id", "window").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.char_length("part")).over(earlier), F.lit(0)) + F.char_length("head")
     target = F.when(F.col("new") & (F.col("role") == "assistant"), F.struct(start.alias("start"), F.char_length("body").cast("long").alias("length")))
-    rows = parts.select("conv_id", "window", "pos", "part", "new", target.alias("target"))
+    rows = parts.select("conv_id", "window", "pos", "cost", "part", "new", target.alias("target"))
     joined = rows.groupBy("conv_id", "window").agg(
         F.sort_array(F.collect_list(F.struct("pos", "part"))).alias("parts"),
         F.sort_array(F.collect_list("target")).alias("loss"),
+        F.sum("cost").alias("n_tokens"),
         F.count(F.when(~F.col("new"), 1)).alias("n_repeated"),
     )
-    return joined.select("conv_id", "window", F.array_join(F.col("parts")["part"], "").alias("formatted"), "n_repeated", "loss")
+    return joined.select("conv_id", "window", F.array_join(F.col("parts")["part"], "").alias("formatted"), "n_tokens", "n_repeated", "loss")
 
 
 def read_windows(windows: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Token counts of documents in flat token files that have no index.
 
-A file holds the ids of one document after another as big-endian 16-bit
-numbers, each document closed by an end-of-document id. Blocks of a file are
-searched for that id with vector operations. A document may begin blocks
+A file holds the ids of one document after another as little-endian 32-bit
+numbers, each document closed by an end-of-document id, and is padded to whole
+blocks at its end. Spark deals the blocks of a file out to many tasks, which
+search them for that id with vector operations. A document may begin blocks
 before the one that closes it, so a running maximum over one row per block
 gives each block the last end before it.
 """
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.llm.tokens import encoder
@@ -21,58 +22,99 @@ from atelier.llm.words import save
 from atelier.session import run_folder
 
 SEPARATOR = 50256
-BLOCK_TOKENS = 1 << 20
-FILE_DOCUMENTS = 10_000
+PADDING = (1 << 24) - 1
+BLOCK_TOKENS = 1 << 16
+FILE_DOCUMENTS = 100_000
 
+_BLOCKS = "org.apache.spark.input.FixedLengthBinaryInputFormat"
 
-def _encode(vocabulary: str | None):
+
+def _block_row(ids: bytearray) -> pa.RecordBatch:
+    if np.frombuffer(bytes(ids), "<u4").max() > PADDING:
+        raise ValueError(f"token files hold ids below {PADDING}")
+    # such ids end in a zero byte, and the writer closes each row with one
+    return pa.record_batch([pa.array([bytes(ids[:-1])], pa.binary())], ["ids"])
+
+
+def _encode(vocabulary: str | None, block: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # the writer's line separator is the second byte of the closing id
-        end = SEPARATOR.to_bytes(2, "big")[:1]
         # the closing id must not occur inside a document
         encode = encoder(vocabulary).ordinary_ids
+        end, padding = (np.array([i], "<u4").tobytes() for i in (SEPARATOR, PADDING))
+        size, held = 4 * block, bytearray()
         for batch in batches:
-            rows = [np.frombuffer(encode(t.as_py()), "<u4").astype(">u2").tobytes() + end for t in batch.column("text")]
-            yield pa.record_batch([pa.array(rows, pa.binary())], ["ids"])
+            for text in batch.column("text"):
+                held += encode(text.as_py()) + end
+                whole = len(held) - len(held) % size
+                for at in range(0, whole, size):
+                    yield _block_row(held[at : at + size])
+                del held[:whole]
+        if held:
+            yield _block_row(held + padding * ((size - len(held)) // 4))
 
     return run
 
 
-def write_tokens(docs: DataFrame, path: str, text: str = "text", vocabulary: str | None = None) -> None:
-    """Write the ids of all documents to flat files in a folder; a null or empty text is its closing id alone."""
-    ids = docs.select(F.col(text).alias("text")).mapInArrow(_encode(vocabulary), "ids binary")
-    separator = chr(SEPARATOR & 0xFF)
-    ids.select(F.col("ids").cast("string").alias("value")).write.option("lineSep", separator).option("maxRecordsPerFile", FILE_DOCUMENTS).text(path)
+def _order(docs: DataFrame, text: str, files: int) -> DataFrame:
+    """Rows (file, key, doc_id, text): the file of each document, and its place there by key and id."""
+    key = F.xxhash64("doc_id", text)
+    return docs.select(F.pmod(key, F.lit(files)).cast("int").alias("file"), key.alias("key"), "doc_id", F.col(text).alias("text"))
+
+
+def write_tokens(
+    docs: DataFrame, path: str, text: str = "text", vocabulary: str | None = None, block: int = BLOCK_TOKENS, file_documents: int = FILE_DOCUMENTS
+) -> DataFrame:
+    """Write the ids of all documents to flat files in a folder, and return where each document is.
+
+    The result has ``file`` (number), ``document`` (from 0 in its file) and
+    ``doc_id``. A null or empty text is its closing id alone. Rows that repeat
+    an id are documents of their own. An empty table gives no ids.
+    """
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = max(least, -(-docs.count() // file_documents))
+    placed = _order(docs, text, files)
+    dealt = placed.repartitionById(files, F.col("file")).sortWithinPartitions("key", "doc_id").select("text")
+    ids = dealt.mapInArrow(_encode(vocabulary, block), "ids binary")
+    ids.select(F.col("ids").cast("string").alias("value")).write.option("lineSep", "\0").text(path)
+    place = F.row_number().over(Window.partitionBy("file").orderBy("key", "doc_id")) - 1
+    return placed.select("file", "key", "doc_id").select("file", place.cast("long").alias("document"), "doc_id")
+
+
+def _find_ends(number: int, content: bytes, block: int) -> tuple[int, int, list[int]]:
+    """A block's number, where its ids stop, and the places after each separator, counted from the file's start."""
+    ids, start = np.frombuffer(content, "<u4"), number * block
+    ends = np.flatnonzero(ids == SEPARATOR) + start + 1
+    return number, start + int(np.count_nonzero(ids != PADDING)), ends.tolist()
+
+
+def _scan_blocks(spark: SparkSession, path: str, block: int) -> DataFrame:
+    """One row per block of all token files of a folder, read in ranges."""
+    key, value = "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.BytesWritable"
+    blocks = spark.sparkContext.newAPIHadoopFile(f"{path}/part-*", _BLOCKS, key, value, conf={f"{_BLOCKS}.recordLength": str(4 * block)})
+    found = blocks.map(lambda b: _find_ends(b[0], b[1], block))
+    rows = spark.createDataFrame(found, "block long, stop long, ends array<long>", verifySchema=False)
+    return rows.select(_file_number(F.input_file_name()).alias("file"), "block", "stop", "ends")
 
 
-def _find_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block of a file: its number, and the places after each separator, counted from the file's start."""
-    for batch in batches:
-        for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-            ids = np.frombuffer(content.as_buffer(), ">u2", count=len(content.as_buffer()) // 2)
-            for block, start in enumerate(range(0, len(ids), BLOCK_TOKENS)):
-                ends = np.flatnonzero(ids[start : start + BLOCK_TOKENS] == SEPARATOR) + start + 1
-                stop = min(start + BLOCK_TOKENS, len(ids))
-                row = [[path.as_py()], [block], [stop], [ends]]
-                kinds = [pa.string(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
-                yield pa.record_batch([pa.array(v, k) for v, k in zip(row, kinds, strict=True)], ["file", "block", "stop", "ends"])
+def _file_number(path: Column) -> Column:
+    return F.regexp_extract(path, r"part-(\d+)[^/]*$", 1).cast("int")
 
 
-def count_tokens(spark: SparkSession, path: str) -> DataFrame:
+def count_tokens(spark: SparkSession, path: str, block: int = BLOCK_TOKENS) -> DataFrame:
     """One row per document in a folder of token files: ``file``, ``document`` (from 0), ``start``, ``n_tokens``.
 
-    ``n_tokens`` leaves the closing id out. Ids after a file's last separator
-    are a document too, with ``closed`` false. An odd last byte is ignored.
+    ``block`` is the one the files were written with. ``n_tokens`` leaves the
+    closing id out. Ids after a file's last separator are a document too, with
+    ``closed`` false. Files without ids give no rows.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
-    blocks = save(spark, files.mapInArrow(_find_ends, "file string, block int, stop long, ends array<long>"), "separators")
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    last_block = F.lead("block").over(Window.partitionBy("file").orderBy("block")).isNull()
+    blocks = save(spark, _scan_blocks(spark, path, block), "separators")
+    order = Window.partitionBy("file").orderBy("block")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     stitched = blocks.withColumns(
         {
             "begin": F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(0)),
             "first": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)),
-            "last": last_block,
+            "last": F.lead("block").over(order).isNull(),
         }
     )
     # an unfinished document at the end of the file gets an end of its own
@@ -89,5 +131,5 @@ def count_tokens(spark: SparkSession, path: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write a corpus folder's documents as flat token files and count the tokens of each from the files alone."""
     path = run_folder(spark, "token-files")
-    write_tokens(spark.read.parquet(f"{root}/documents.parquet"), path)
-    return count_tokens(spark, path)
+    places = write_tokens(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), path)
+    return places.join(count_tokens(spark, path), ["file", "document"]).select("doc_id", "n_tokens", "file", "document", "start", "closed")

@@ -246,11 +246,29 @@ def test_packing_holds_every_piece_once(docs, rows, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
-def test_token_counts(spark, docs, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(token_scan, "BLOCK_TOKENS", 1000)
-    token_scan.write_tokens(docs, str(tmp_path / "t"))
-    got = token_scan.count_tokens(spark, str(tmp_path / "t")).collect()
-    assert sorted(r.n_tokens for r in got) == sorted(len(encoder().ids(r[1])) // 4 for r in rows)
+def test_token_counts(spark, docs, rows, empty, tmp_path):
+    places = token_scan.write_tokens(docs, str(tmp_path / "t"), block=1000)
+    blocks = token_scan._scan_blocks(spark, str(tmp_path / "t"), 1000)
+    assert blocks.filter("size(ends) = 0").count() > 10  # a long document runs through whole blocks
+    got = places.join(token_scan.count_tokens(spark, str(tmp_path / "t"), block=1000), ["file", "document"]).collect()
+    want = collections.Counter((r[0], len(encoder().ids(r[1])) // 4) for r in rows)
+    assert collections.Counter((r.doc_id, r.n_tokens) for r in got) == want and all(r.closed for r in got)
+    token_scan.write_tokens(empty, str(tmp_path / "e"))
+    assert token_scan.count_tokens(spark, str(tmp_path / "e")).count() == 0
+
+
+def test_token_files_are_read_in_ranges(spark, tmp_path):
+    # ids made up for this test; the last document is not closed
+    rng = np.random.default_rng(3)
+    ids = np.where(rng.random(10_000_000) < 0.0001, token_scan.SEPARATOR, 7).astype("<u4")
+    ids[-5:] = 9
+    padding = np.full(-len(ids) % 4096, token_scan.PADDING, "<u4")
+    (tmp_path / "part-00003").write_bytes(np.concatenate([ids, padding]).tobytes())
+    tasks = token_scan._scan_blocks(spark, str(tmp_path), 4096).select(F.spark_partition_id()).distinct().count()
+    ends = np.append(np.flatnonzero(ids == token_scan.SEPARATOR), len(ids))
+    got = token_scan.count_tokens(spark, str(tmp_path), block=4096).orderBy("document").collect()
+    assert tasks > 1 and [r.n_tokens for r in got] == (np.diff(ends, prepend=-1) - 1).tolist()
+    assert [r.closed for r in got] == [True] * (len(ends) - 1) + [False]
 
 
 def test_chat_round_trip(spark):
@@ -266,6 +284,26 @@ def test_chat_round_trip(spark):
         assert read[conv].targets == [t for r, t in want if r == "assistant"]
 
 
+def test_windows_keep_their_budget(spark):
+    # turns made up for this test: random lengths, with and without a system turn of up to the whole budget
+    rng = random.Random(14)
+    turns = []
+    for conv in range(60):
+        system = [(conv, 0, "system", "w " * rng.choice([5, 100, 300, 505]))] if conv % 3 else []
+        longest = rng.choice([20, 100, 250, 600])
+        turns += system + [(conv, i, ["assistant", "user"][i % 2], "w " * rng.randint(0, longest)) for i in range(1, rng.randint(2, 40))]
+    turns += [(100, i, "user", "w " * (n - 4)) for i, n in enumerate([200, 100, 250, 218])]
+    windows = chat.format_windows(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    repeats = 0
+    for r in windows:
+        shown = re.findall(r"<\|im_start\|>(\w+)\n((?:w )*)<\|im_end\|>", r.formatted)
+        costs = [len(text) // 2 + chat.TURN_OVERHEAD for _, text in shown]
+        others = len(costs) - (shown[0][0] == "system")
+        assert r.n_tokens == sum(costs) and (r.n_tokens <= chat.BUDGET or others == 1)
+        repeats += r.n_repeated > (shown[0][0] == "system")
+    assert repeats > 20
+
+
 def test_url_rules_and_parts(spark):
     urls = ["http://A.Example.NET/en/1?x#y", "http://example.net/de/", "https://x.com?q", "http://b.org/fr/2", "ftp:no", None, "http://net", "http://notnet/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
