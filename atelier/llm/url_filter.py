@@ -3,8 +3,9 @@
 Rules name a host and a path; the longest one that fits decides. The URLs that
 rules decide are also the labelled examples: gradient-boosted trees learn from
 them what blocked addresses look like and judge every URL that no rule covers.
-They see no statistics of single sites: rules mostly list a site as a whole, so
-those would only repeat its rule and tell nothing about other sites.
+They also see how other listed hosts with the same suffix were judged. A host's
+own URLs are left out of that, as rules mostly list a host as a whole and its
+own share would only repeat its rule.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com"
 LABELLED_URLS = 20_000
 FEATURES = [
     "length", "depth", "digit_ratio", "entropy", "parameters", "host_length", "host_labels", "hyphens", "is_secure",
+    "domain_blocked", "domain_hosts", "ending_blocked",
 ]
+# Labels at the end of a host that make up each suffix with statistics.
+SUFFIXES = {"domain": 2, "ending": 1}
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -79,29 +83,59 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     )
 
 
+def suffix_statistics(urls: DataFrame) -> DataFrame:
+    """For each host, how other hosts with its suffixes were judged, from rows (host, rule_verdict).
+
+    ``domain_blocked`` and ``ending_blocked`` are the mean blocked shares of the
+    other listed hosts, 0.5 without any; ``domain_hosts`` says how many there
+    are, up to ten. Each host counts once however many URLs it has. Shares are
+    rounded to tenths, so that what is missing from one doesn't give away the
+    host's own verdict.
+    """
+    share = F.avg((F.col("rule_verdict") == "block").cast("double"))
+    hosts = save(urls.sparkSession, urls.groupBy("host").agg(share.alias("share")), "host-verdicts")
+    own, listed = F.coalesce("share", F.lit(0.0)), F.col("share").isNotNull().cast("long")
+    found = hosts
+    for name, labels in SUFFIXES.items():
+        suffix = F.substring_index("host", ".", -labels)
+        totals = hosts.filter("share is not null").groupBy(suffix.alias("_suffix")).agg(F.sum("share").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        found = found.join(totals, suffix == F.col("_suffix"), "left")
+        others = F.coalesce("_n", F.lit(0)) - listed
+        mean = F.when(others > 0, F.round((F.col("_sum") - own) / others, 1)).otherwise(0.5)
+        found = found.withColumns({f"{name}_blocked": mean, f"{name}_hosts": F.least(others, F.lit(10)).cast("double")}).drop("_suffix", "_sum", "_n")
+    return found.select(F.col("host").alias("_host"), "domain_blocked", "domain_hosts", "ending_blocked")
+
+
+def learn_chances(urls: DataFrame) -> DataFrame:
+    """Add ``block_chance`` to rows (url, host, path, rule_verdict), learnt from those with a verdict.
+
+    Without blocked or without allowed examples there is nothing to tell apart, and the chance is 0.
+    """
+    listed = urls.filter(F.col("rule_verdict").isNotNull())
+    listed = listed.select("url", "host", "path", (F.col("rule_verdict") == "block").cast("double").alias("label"))
+    sample = save(urls.sparkSession, listed.orderBy(F.xxhash64("url"), "url").limit(LABELLED_URLS), "labelled-urls")
+    if sample.select("label").distinct().count() < 2:
+        return urls.withColumn("block_chance", F.lit(0.0))
+    statistics = save(urls.sparkSession, suffix_statistics(urls), "suffixes")
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features")
+    seen = lambda rows: vectors.transform(lexical_features(rows).join(statistics, F.col("host") == F.col("_host")))
+    trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=10, maxDepth=4, seed=1)
+    scored = trees.fit(seen(sample).select("_features", "label")).transform(seen(urls))
+    return scored.select(*urls.columns, vector_to_array("probability")[1].alias("block_chance"))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_chance`` to rows with a ``url``.
 
-    Rules decide first. Without blocked or without allowed examples there is
-    nothing to tell apart, and URLs outside the rules are allowed. Input
-    columns with the names of added ones are replaced.
+    Rules decide first. Without blocked or without allowed examples, URLs
+    outside the rules are allowed. Input columns with the names of added ones
+    are replaced.
     """
     host, path = split_url(F.col("url"))
-    added = ["probability", "prediction", "rawPrediction", "rule", "rule_verdict", "verdict", "block_chance", "label", *FEATURES]
+    added = ["probability", "prediction", "rawPrediction", "rule", "rule_verdict", "verdict", "block_chance", "label", "_host", "_features", *FEATURES]
     urls = match_rules(pages.drop(*added).withColumns({"host": host, "path": path}), rules)
-    listed = urls.filter(F.col("rule").isNotNull()).select("url", "host", "path", (F.col("rule_verdict") == "block").cast("double").alias("label"))
-    sample = save(pages.sparkSession, listed.orderBy(F.xxhash64("url"), "url").limit(LABELLED_URLS), "labelled-urls")
-    kinds = {r.label for r in sample.select("label").distinct().collect()}
-    if len(kinds) < 2:
-        judged = urls.withColumn("block_chance", F.lit(0.0))
-    else:
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features")
-        trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=10, maxDepth=4, seed=1)
-        model = trees.fit(vectors.transform(lexical_features(sample)).select("_features", "label"))
-        scored = model.transform(vectors.transform(lexical_features(urls)))
-        judged = scored.withColumn("block_chance", vector_to_array("probability")[1])
     learned = F.when(F.col("block_chance") > 0.5, "block").otherwise("allow")
-    return judged.withColumn("verdict", F.coalesce("rule_verdict", learned)).select(
+    return learn_chances(urls).withColumn("verdict", F.coalesce("rule_verdict", learned)).select(
         *[c for c in urls.columns if c != "rule_verdict"], "verdict", "block_chance"
     )
 
