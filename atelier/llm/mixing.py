@@ -155,9 +155,9 @@ def row_key(docs: DataFrame, text: str = "text"):
 def choose_copies(docs: DataFrame, text: str = "text", **shares) -> tuple[DataFrame, DataFrame]:
     """How often the mix takes each document, and the sizes and targets of the sources.
 
-    The first table has one row per distinct (doc_id, source, text): ``key``,
-    ``doc_id``, ``source``, ``size``, ``rows`` (how many input rows are equal)
-    and ``copies``, the same for all of them. A null text has size 0. Reruns agree.
+    The first table has one row per input row: ``key`` (of its id, source and
+    text), ``doc_id``, ``source``, ``size`` and ``copies``. Rows that repeat
+    are settled one by one. A null text has size 0. Reruns agree.
     """
     sized = docs.select(row_key(docs, text).alias("key"), "doc_id", "source", word_count(F.col(text)).alias("size"))
     counted = sized.groupBy("key").agg(
@@ -165,22 +165,32 @@ def choose_copies(docs: DataFrame, text: str = "text", **shares) -> tuple[DataFr
     )
     counted = save(docs.sparkSession, counted, "mix-sizes")
     targets = save(docs.sparkSession, source_targets(counted.select("source", (F.col("size") * F.col("rows")).alias("size")), **shares), "mix-targets")
+    each = counted.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).drop("rows")
+    each = each.withColumn("unit", F.when(F.col("row") == 1, F.col("key")).otherwise(F.xxhash64("key", "row")))
     of = targets.select(F.col("source").alias("of"), F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0).alias("rate"))
-    rated = counted.join(of, F.col("source").eqNullSafe(F.col("of")))
+    rated = each.join(of, F.col("source").eqNullSafe(F.col("of")))
     units = rated.select(
-        "source", "key", "size", "rows", (F.col("size") * F.col("rows")).cast("double").alias("words"),
+        "source", F.col("unit").alias("key"), "size", F.lit(1).cast("long").alias("rows"), F.col("size").cast("double").alias("words"),
         F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("chance"),
     )
-    copies = sample_copies(units).select("key", (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
-    return counted.join(copies, "key"), targets
+    copies = sample_copies(units).select(F.col("key").alias("unit"), (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
+    return each.join(copies, "unit").drop("unit", "row"), targets
 
 
 def mix_documents(docs: DataFrame, text: str = "text", **shares) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, with the input's columns."""
+    """The mixed corpus: each document as often as the mix takes it, with the input's columns.
+
+    Rows equal in id, source and text are repeats of one document. The mix
+    takes one of them as often as all of them together.
+    """
     copies, _ = choose_copies(docs, text, **shares)
-    taken = copies.filter("copies > 0").select(F.col("key").alias("_key"), F.col("copies").alias("_copies"))
-    kept = docs.join(taken, row_key(docs, text) == F.col("_key"))
-    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    taken = copies.groupBy("key").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")).filter("copies > 0")
+    # rows are carried whole, so that no name of theirs can clash
+    rows = docs.select(row_key(docs, text).alias("key"), F.struct(*docs.columns).alias("row"))
+    found = rows.join(taken, "key")
+    once = found.filter("rows > 1").groupBy("key").agg(F.first("row").alias("row"), F.first("copies").alias("copies"))
+    every = found.filter("rows = 1").select("key", "row", "copies").union(once)
+    return every.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -188,5 +198,4 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text")
     copies, targets = choose_copies(docs)
     each = copies.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-    rows = each.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+    return each.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
