@@ -9,7 +9,8 @@ word for word, whatever fields it has. It is dropped everywhere but in the
 document with the smallest id, so no content is lost altogether.
 
 A long line hardly repeats by chance, so it is dropped in the same way as soon
-as two documents hold it.
+as two documents hold it. A line of one word, such as a closing brace or a
+heading, is part of a text's structure and stays however often it occurs.
 
 Only lines under leaves that enough documents reach are spelled out in words.
 Every step is a grouped aggregate that is combined before the shuffle, so a
@@ -41,13 +42,18 @@ def _clean_lines(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda x: F.trim(x))
 
 
+def _identity(text: str) -> Column:
+    """The document id; documents without one get a number by their text, above all ids."""
+    return F.coalesce("doc_id", F.lit(1 << 62) + F.pmod(F.xxhash64(text), F.lit(1 << 61)))
+
+
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """Distinct non-empty lines of each document with a hash and their leaf of the tree."""
-    lines = docs.select(F.col("doc_id"), F.explode(F.array_distinct(_clean_lines(F.col(text)))).alias("raw"))
+    """Distinct lines of two or more words of each document with a hash and their leaf of the tree."""
+    lines = docs.select(_identity(text).alias("doc_id"), F.explode(F.array_distinct(_clean_lines(F.col(text)))).alias("raw"))
     line = F.col("raw")
     words = F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit("")))
     leaf = F.xxhash64(words, _masked(F.substring_index(line, " ", LEADING)))
-    return lines.filter(line != "").withColumns({"leaf": leaf, "line": F.xxhash64("raw")})
+    return lines.filter(F.contains(line, F.lit(" "))).withColumns({"leaf": leaf, "line": F.xxhash64("raw")})
 
 
 def _count_lines(docs: DataFrame, text: str) -> DataFrame:
@@ -62,8 +68,8 @@ def _count_lines(docs: DataFrame, text: str) -> DataFrame:
 def find_templates(docs: DataFrame, counts: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Lines of recurring templates: ``leaf``, ``line``, ``template``, ``n_documents``, ``first_id``.
 
-    ``first_id`` is the smallest document id that holds the template, null if
-    only documents without an id do. ``counts`` are those of ``_count_lines``.
+    ``first_id`` is the smallest document id that holds the template, a number
+    above all ids if only documents without one do. ``counts`` are those of ``_count_lines``.
     """
     busy = counts.groupBy("leaf").agg(F.sum("n").alias("held")).filter(F.col("held") >= min_documents)
     held = _lines(docs, text).drop("line").join(save(docs.sparkSession, busy.select("leaf"), "busy-leaves"), "leaf")
@@ -92,7 +98,8 @@ def drop_recurring(
 
     A line recurs if ``min_documents`` hold its template or the very line, or if
     it is long and ``long_documents`` hold it. A null or empty text and an empty
-    table stay as they are. Rows that repeat a document id are cut alike.
+    table stay as they are. Rows that repeat a document id are cut alike, and so
+    are rows without an id that repeat a text.
     Columns named ``n_dropped`` or ``_drop`` are replaced.
     """
     counts = _count_lines(docs, text)
@@ -113,9 +120,9 @@ def _drop_lines(docs: DataFrame, text: str, found: DataFrame) -> DataFrame:
     """Drop the lines found (leaf, line, first_id) from all documents but the first."""
     lines = _lines(docs, text).select("doc_id", "leaf", "line")
     hits = lines.join(save(docs.sparkSession, found, "recurring-lines"), ["leaf", "line"])
-    later = hits.filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    later = hits.filter(F.col("doc_id") != F.col("first_id"))
     drops = later.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_drop"))
-    joined = docs.drop("_drop", "n_dropped").join(drops, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    joined = docs.drop("_drop", "n_dropped").join(drops, _identity(text) == F.col("_id"), "left").drop("_id")
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains(F.col("_drop"), F.xxhash64(F.trim(x))))
     cut = joined.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))

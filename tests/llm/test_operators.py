@@ -16,6 +16,8 @@ import corpus_pipeline
 from atelier.llm import chat, line_templates, mixing, neighbours, ngram_join, packing, quality_rules, site_quality, token_scan, url_filter
 from atelier.llm import words as W
 from atelier.llm.tokens import VOCABULARY, encoder
+from atelier.llm.words import save
+from atelier.session import run_folder
 
 WORD = re.compile(W.WORD)
 SYLLABLES = ["an", "the", "tion", "é", "ing", "or", "st", "Ea", "wh", "ß"]
@@ -152,6 +154,28 @@ def test_equal_lines_recur_whatever_their_digits(spark):
     assert got == {i: text if i == 0 else text.split("\n")[0] for i, text, *_ in rows}
 
 
+def test_lines_of_documents_without_ids_and_of_one_word(spark):
+    rng = random.Random(15)
+    shared = sentence(rng, 60)
+    rows = [(None if i % 2 else i, f"{sentence(rng, 9)} {{\n{shared}\n}}", None, None, None) for i in range(1, 25)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for some in (docs, docs.filter("doc_id is null")):
+        got = [r.text for r in line_templates.drop_recurring(some).collect()]
+        assert sum(shared in t for t in got) == 1 and all(t.endswith("\n}") for t in got)
+
+
+def test_pipeline_keeps_columns_named_like_measures(spark, labels):
+    rng = random.Random(16)
+    line = sentence(rng, 12)
+    rows = [(i, f"{sentence(rng, 90)}\n{line}", f"s{i % 2}", -1, -2, -3, "k") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_words long, n_dropped long, _row int, _key string")
+    labels.write.parquet(root := f"{run_folder(spark, 'labels')}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = save(spark, stage(spark, docs, os.path.dirname(root)), "stage")
+        got = docs.select("n_words", "n_dropped", "_row", "_key").distinct().collect()
+        assert [tuple(r) for r in got] == [(-1, -2, -3, "k")]
+
+
 def test_pipeline_drops_passages_after_near_copies(spark):
     rng = random.Random(9)
     lines = [sentence(rng, 40) for _ in range(8)]
@@ -187,6 +211,15 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_repeated_rows_are_taken_one_by_one(spark):
+    rows = [(1, "one two three", None, "a", None)] * 100 + [(2, "one", None, "a", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    copies, targets = mixing.choose_copies(docs)
+    taken = copies.agg(F.sum(F.col("size") * F.col("copies")), F.count(F.lit(1))).first()
+    assert abs(taken[0] - targets.first().target) <= 3 and taken[1] == 101
+    assert mixing.mix_documents(docs).count() == copies.agg(F.sum("copies")).first()[0]
+
+
 def test_small_sources_land_alike_beside_large_ones(spark):
     rng = random.Random(12)
     unit = lambda source, key: (source, key, n := rng.randint(1, 900), 1, float(n), 0, 0.37)
@@ -316,6 +349,20 @@ def test_url_rules_and_parts(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_suffix_statistics_leave_the_host_out(spark):
+    # hosts made up for this test
+    judged = {"a.x.com": "bbba", "b.x.com": "b", "c.x.com": "aa", "y.com": "b", "z.org": "b", "q.x.com": "", "w.dev": ""}
+    rows = [(h, {"b": "block", "a": "allow"}.get(v)) for h, vs in judged.items() for v in vs or "-"]
+    share = {h: vs.count("b") / len(vs) for h, vs in judged.items() if vs}
+    got = {r._host: r for r in url_filter.suffix_statistics(spark.createDataFrame(rows, "host string, rule_verdict string")).collect()}
+    assert set(got) == set(judged)
+    for host, r in got.items():
+        for labels, found in ((2, r.domain_blocked), (1, r.ending_blocked)):
+            end = lambda h: h.split(".")[-labels:]
+            others = [s for h, s in share.items() if h != host and end(h) == end(host)]
+            assert abs(found - (np.mean(others) if others else 0.5)) <= 0.051
+
+
 def test_url_verdicts_on_held_out_sites(spark):
     # addresses made up for this test
     rng = random.Random(13)
