@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.functions import text as X
@@ -279,3 +279,25 @@ def product_performance(
             zero_if_null("cart_lines"), zero_if_null("wishlist_users"),
         )
     )
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers, orders and revenue by month since the first order, for each month of first orders.
+
+    Orders shrink to one row per user and month before any user's first month
+    is looked up, and everyone in a cohort ordered in its first month, so the
+    cohort's size is that month's number of customers.
+    """
+    month = F.trunc("created_at", "month")
+    monthly = orders.filter(F.col("created_at").isNotNull()).groupBy("user_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_payable").alias("revenue")
+    )
+    joined = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    sums = joined.groupBy("cohort", later.cast("int").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM28).alias("revenue")
+    )
+    size = F.first("customers").over(Window.partitionBy("cohort").orderBy("months_later"))
+    return sums.withColumn("cohort_size", size).select(
+        "cohort", "months_later", "cohort_size", "customers", (F.col("customers") / F.col("cohort_size")).alias("retention"), "orders", "revenue"
+    )

@@ -240,3 +240,20 @@ def variant_family(products: DataFrame, stock: DataFrame) -> DataFrame:
         .join(family, "batch_id")
         .select("batch_id", "id", "colour", "variant_name", "price", "stock", "images", "family_size")
     )
+
+
+def stock_cover(stock: DataFrame, order_items: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """How many days each product size lasts at the pace of the last ``days`` days' orders.
+
+    Orders of every status count, as a cancelled or returned order puts nothing
+    back into stock. Sizes without sales or with an unknown quantity have no
+    figure; oversold ones have none left.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    recent = order_items.filter((F.col("created_at") >= now - F.expr(f"interval {days} days")) & (F.col("created_at") < now))
+    units = F.coalesce("units", F.lit(0)).cast("bigint")
+    left = F.greatest(F.col("qty"), F.lit(0)).cast("double") * days / F.col("units")
+    return stock.join(ordered_units(recent), ["product_id", "size"], "left").select(
+        "product_id", "size", "qty", units.alias("units"),
+        F.when(F.col("qty").isNotNull() & (F.col("units") > 0), left).alias("days_left"),
+    )

@@ -461,3 +461,28 @@ def bought_together(order_items: DataFrame, products: DataFrame) -> DataFrame:
     return both.join(count_by(held, ["product_id"], "_orders"), "product_id").select(
         "product_id", "other_id", "baskets", (F.col("baskets") / F.col("_orders")).alias("share"), F.row_number().over(order).alias("rank")
     )
+
+
+def return_rates(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Units sold, cancelled and returned of each product size, and what the returns cost.
+
+    The order's status decides about all of its lines. Lines are summed per
+    order, product and size before they meet their order, and the refund is
+    rounded once, after it is summed exactly.
+    """
+    # price times percent paid, in hundredths
+    paid = F.col("price") * (F.lit(100).cast(PCT) - F.coalesce("discount_pct", F.lit(0).cast(PCT)))
+    lines = order_items.groupBy("order_id", "product_id", X.norm_key("size").alias("size")).agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"), F.sum((paid * F.col("quantity")).cast("decimal(32,4)")).alias("paid")
+    )
+    status = F.lower("status")
+    known = lines.join(orders.select("order_id", status.alias("status")), "order_id")
+    cancelled, returned = F.col("status") == "cancelled by user", F.col("status") == "returned by user"
+    units = lambda kind: F.coalesce(F.sum(F.when(kind, F.col("units"))), F.lit(0)).cast("bigint")
+    sums = known.groupBy("product_id", "size").agg(
+        units(F.coalesce(~cancelled, F.lit(True))).alias("sold"), units(cancelled).alias("cancelled"), units(returned).alias("returned"),
+        F.coalesce(F.sum(F.when(returned, F.col("paid"))), F.lit(0)).cast("decimal(34,4)").alias("paid"),
+    )
+    refund = F.round(F.col("paid") * F.lit("0.01").cast("decimal(2,2)"), 2).cast("decimal(28,2)")
+    rate = F.when(F.col("sold") > 0, F.col("returned") / F.col("sold"))
+    return sums.select("product_id", "size", "sold", "cancelled", "returned", rate.alias("return_rate"), refund.alias("refund"))

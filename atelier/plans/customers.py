@@ -71,3 +71,7 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return U.product_performance(shop.products, shop.order_items, shop.cart, shop.favorites)
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return U.customer_cohorts(Shop(spark, root).orders)

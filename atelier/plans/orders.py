@@ -86,3 +86,8 @@ def export_orders_csv(spark: SparkSession, root: str, path: str | None = None) -
 def bought_together(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return O.bought_together(shop.order_items, shop.products)
+
+
+def return_rates(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return O.return_rates(shop.order_items, shop.orders)
