@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from atelier.functions import json as J
 from atelier.functions import text as X
 from atelier.functions.money import checkout_totals, discounted, line_discount, round2
-from atelier.functions.sequence import number_rows
+from atelier.functions.sequence import asof_next, number_rows
 from atelier.operators.carts import promo_at_checkout
 from atelier.operators.common import count_by, paginate, with_scalars, zero_if_null
 from atelier.sources.schemas import MONEY, PCT, TOTAL
@@ -486,3 +486,27 @@ def return_rates(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     refund = F.round(F.col("paid") * F.lit("0.01").cast("decimal(2,2)"), 2).cast("decimal(28,2)")
     rate = F.when(F.col("sold") > 0, F.col("returned") / F.col("sold"))
     return sums.select("product_id", "size", "sold", "cancelled", "returned", rate.alias("return_rate"), refund.alias("refund"))
+
+
+def lost_checkouts(checkouts: DataFrame, requests: DataFrame, promos: DataFrame) -> DataFrame:
+    """Checkouts whose payment failed or stayed pending, their worth, and what was bought later.
+
+    Each product of such a checkout looks for the customer's next completed
+    checkout that holds it, whatever the size. Several attempts may be settled
+    by one later order. Customers who weren't signed in have no later orders.
+    """
+    paid = F.coalesce(F.col("status") == "COMPLETED", F.lit(False))
+    lost = checkouts.filter(~paid)
+    lines, _ = parse_cart_payloads(lost)
+    headers = lost.select("seq", F.lit(None).cast("string").alias("order_id"), "user_id", "address_id")
+    totals = checkout_orders(headers, lines, requests, promos).select("seq", "total_payable")
+
+    bought, _ = parse_cart_payloads(checkouts.filter(paid & F.col("user_id").isNotNull()))
+    key = ["seq", "user_id", "product_id"]
+    later = asof_next(lines.select(*key).distinct(), bought.select(*key).distinct(), ["user_id", "product_id"], [], name="later")
+    found = later.groupBy("seq").agg(
+        F.count(F.lit(1)).alias("products"), F.count("later").alias("bought_later"), F.min("later.seq").alias("paid_seq")
+    )
+    return lost.select("seq", "user_id", F.col("ts").alias("at"), "status").join(totals, "seq").join(found, "seq").select(
+        "seq", "user_id", "at", "status", F.col("total_payable").alias("total"), "products", "bought_later", "paid_seq"
+    )

@@ -3,11 +3,13 @@
 import collections
 import datetime
 import itertools
+import json
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from atelier.functions.money import DELIVERY
 from atelier.operators import changes as C
 from atelier.operators import orders as O
 from atelier.plans import orders as order_jobs
@@ -117,3 +119,24 @@ def test_scan_refuses_other_types_and_missing_columns(spark, tmp_path):
     spark.sql("select cast(1 as int) as user_id").write.parquet(f"{tmp_path}/shop_favorites.parquet")
     with pytest.raises(ValueError, match="user_id: int instead of bigint; product_id: missing"):
         table_jobs.SC.scan_tables(spark, str(tmp_path), ["shop_favorites"])
+
+
+def test_lost_checkouts(spark):
+    def request(seq, op, user, status=None, products=(), code=None):
+        lines = [{"product_id": p, "quantity": q, "product_price": price, "selected_size": "m"} for p, q, price in products]
+        given = {"seq": seq, "ts": T, "channel": "web", "op": op, "user_id": user, "status": status, "code": code, "payload": json.dumps(lines)}
+        return tuple(given.get(c) for c in S.REQUESTS.names)
+
+    two = [(1, 2, "10.00"), (2, 1, "5.00"), (1, 1, "0.00")]
+    log = spark.createDataFrame([
+        request(1, "promo_apply", 7, code="ten"), request(2, "checkout", 7, "FAILED", two), request(3, "checkout", 7, None, two[:1]),
+        request(4, "checkout", 8, "COMPLETED", two), request(5, "checkout", 7, "COMPLETED", two[1:2]), request(6, "checkout", 7, "COMPLETED", two[:1]),
+        request(7, "checkout", 7, "PENDING", two), request(8, "checkout", None, "FAILED", two[:1]), request(9, "checkout", None, "COMPLETED", two),
+        request(10, "checkout", 7, "FAILED"),
+    ], S.REQUESTS)
+    promo = {"code": "TEN", "discount_pct": Decimal(10), "status": "active", "remaining": 5}
+    promos = spark.createDataFrame([tuple(promo.get(c) for c in S.PROMOS.names)], S.PROMOS)
+    got = {r.seq: (r.total, r.products, r.bought_later, r.paid_seq) for r in O.lost_checkouts(log.filter("op = 'checkout'"), log, promos).collect()}
+    # goods, 20% VAT and delivery, less the promo of the first attempt
+    worth = lambda goods, promo="0": Decimal(goods) * Decimal("1.2") + Decimal(DELIVERY) - Decimal(promo)
+    assert got == {2: (worth("25", "2.50"), 2, 2, 5), 3: (worth("20"), 1, 1, 6), 7: (worth("25"), 2, 0, None), 8: (worth("20"), 1, 0, None)}
