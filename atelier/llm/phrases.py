@@ -6,16 +6,17 @@ the phrases that can be frequent at all:
 
 1. Each task counts the words and word pairs of some megabytes of text and
    deals them out by hash. Each hash partition merges these counts into a
-   Misra-Gries summary. It holds more counters than the partition's occurrences
-   divided by the threshold, so what it undercounts stays below the threshold
-   and no frequent phrase is lost.
+   Misra-Gries summary. It holds some times more counters than the partition's
+   occurrences divided by the threshold, so what it undercounts stays a small part
+   of the threshold: no frequent phrase is lost, and few others stay.
 2. The same search runs over three and four words, where only phrases whose
    pairs all survived are looked at, since a phrase is never more frequent
    than its parts.
 
 A last pass counts the survivors exactly, by their text. Survivors travel as a
-bitmap of fixed size; phrases that share a bit with one are counted too and
-fall out by their exact count, so the size affects the work, not the result.
+bitmap that grows with their number; phrases that share their bits with others are
+counted too and fall out by their exact count, so the size affects the work, not
+the result.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,9 +44,15 @@ GROUP_BYTES = 4 << 20
 # Exact counts leave a task in batches of this many phrases.
 ROWS_TOGETHER = 1 << 14
 # One hash partition for each so many bytes of text, and a few for small corpora.
-PARTITION_BYTES = 1 << 28
+PARTITION_BYTES = 1 << 25
 FEWEST_PARTITIONS = 32
-FILTER_BITS = 26
+# A summary undercounts by less than the threshold divided by this.
+SPARE_COUNTERS = 4
+# A bitmap has at least so many bits for each survivor, up to 2 ** 30 in all.
+SURVIVOR_BITS = 16
+FEWEST_BITS, MOST_BITS = 20, 30
+# The best phrases of a language are first sought in so many parts of it.
+TOP_PARTS = 64
 
 _BYTES = np.arange(256)
 _BREAK = np.isin(_BYTES, [*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D])
@@ -110,8 +118,18 @@ def _word_groups(offsets: np.ndarray, data: np.ndarray) -> Iterator[_Words]:
             group, size = [], 0
 
 
-def _phrases(words: _Words, salts: np.ndarray, longest: int, bits: np.ndarray | None, known: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(length, hashes, index of the first word) of the phrases whose known parts all survived."""
+def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether both bits of each hash are set."""
+    width = len(bitmap).bit_length() + 5
+    held = np.ones(len(hashes), bool)
+    for shift in (64 - width, 64 - 2 * width):
+        bit = hashes >> np.uint64(shift) & np.uint64((1 << width) - 1)
+        held &= (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return held
+
+
+def _phrases(words: _Words, salts: np.ndarray, longest: int, bitmaps: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, hashes, index of the first word) of the phrases whose parts all survived, where their length has a bitmap."""
     alive = np.ones(len(words.hashes), bool)
     for n in range(1, longest + 1):
         if n > 1:
@@ -124,9 +142,8 @@ def _phrases(words: _Words, salts: np.ndarray, longest: int, bits: np.ndarray |
         for k in range(n):
             hashes += words.hashes[first + k] * _FACTORS[k]
         hashes = mix(hashes + np.uint64(n))
-        if n in known:
-            bit = hashes >> np.uint64(64 - FILTER_BITS)
-            found = (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+        if n in bitmaps:
+            found = _holds(bitmaps[n], hashes)
             alive[first[~found]] = False
             first, hashes = first[found], hashes[found]
         yield n, hashes, first
@@ -138,7 +155,7 @@ def _buffers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return offsets, np.frombuffer(texts.buffers()[2], np.uint8), batch.column("salt").to_numpy().view(np.uint64)
 
 
-def _summaries(lengths: tuple[int, ...], parts: int, bits=None, known: tuple[int, ...] = ()):
+def _summaries(lengths: tuple[int, ...], parts: int, bitmaps: Broadcast):
     """A mapInArrow function that counts phrases by hash and deals the counts out by hash partition.
 
     Each partition gets a row with the number of occurrences, which is read before the counts themselves.
@@ -150,14 +167,19 @@ def _summaries(lengths: tuple[int, ...], parts: int, bits=None, known: tuple[int
                 continue
             offsets, data, salts = _buffers(batch)
             for words in _word_groups(offsets, data):
-                found = [h for n, h, _ in _phrases(words, salts, max(lengths), bits and bits.value, known) if n in lengths]
+                found = [h for n, h, _ in _phrases(words, salts, max(lengths), bitmaps.value) if n in lengths]
                 items, counts = np.unique(np.concatenate(found), return_counts=True)
+                if not len(items):
+                    continue
                 part = ((items >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-                cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
-                for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
-                    mass = int(counts[lo:hi].sum())
-                    rows = [[part[lo]] * 2, [False, True], [mass, 0], [[], items[lo:hi].view(np.int64)], [[], counts[lo:hi]]]
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(rows, _SUMMARY_ARROW.types, strict=True)], schema=_SUMMARY_ARROW)
+                lo = np.flatnonzero(np.diff(part, prepend=-1))
+                none = np.zeros(len(lo), np.int64)
+                ends = pa.array(np.concatenate([none, lo, [len(items)]]), pa.int32())
+                columns = [
+                    np.tile(part[lo], 2), np.repeat([False, True], len(lo)), np.concatenate([np.add.reduceat(counts, lo), none]),
+                    pa.ListArray.from_arrays(ends, items.view(np.int64)), pa.ListArray.from_arrays(ends, counts),
+                ]
+                yield pa.record_batch([pa.array(c) for c in columns[:3]] + columns[3:], schema=_SUMMARY_ARROW)
 
     return run
 
@@ -208,7 +230,7 @@ def _survivors(threshold: int):
                 if not is_summary:
                     mass += n
                     continue
-                summary = summary or Summary(mass // threshold + 1)
+                summary = summary or Summary(SPARE_COUNTERS * mass // threshold + 1)
                 summary.add(*[batch.column(c)[i].values.to_numpy() for c in ("items", "counts")])
         if summary:
             yield pa.record_batch([pa.array(summary.frequent(threshold))], ["item"])
@@ -217,23 +239,40 @@ def _survivors(threshold: int):
 
 
 def _bitmap(survivors: DataFrame) -> np.ndarray:
-    """One bit for the leading bits of each item: ``2 ** FILTER_BITS`` bits, however many items there are."""
-    bit = F.shiftrightunsigned("item", 64 - FILTER_BITS)
-    word = F.shiftright(bit, 6).alias("word")
-    value = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
-    held = survivors.groupBy(word).agg(F.bit_or(value).alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    """A bitmap with two bits set for each item: its leading bits, and those that follow them, name their places."""
+    width = min(max((SURVIVOR_BITS * survivors.count()).bit_length(), FEWEST_BITS), MOST_BITS)
+    bits = F.array(*[F.shiftrightunsigned("item", 64 - k * width).bitwiseAND((1 << width) - 1) for k in (1, 2)])
+    value = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(63).cast("int"))
+    placed = survivors.select(F.explode(bits).alias("bit"))
+    held = placed.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(value).alias("bits")).toArrow()
+    out = np.zeros(1 << (width - 6), np.uint64)
     out[held["word"].to_numpy()] = held["bits"].to_numpy().view(np.uint64)
     return out
 
 
-def _count_batch(langs: list[str], phrases: list[str], n_words: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array([n_words] * len(langs), pa.int32()), pa.array(counts)], schema=_COUNTS_ARROW)
+def _spaced(words: _Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a group in lower case, each followed by one space, and where each begins there."""
+    raw = data[words.starts[0] : words.ends[-1] + 1]
+    gap = _GAP[raw]
+    keep = ~gap
+    keep[1:] |= ~gap[:-1]
+    text = np.where(gap, np.uint8(0x20), _LOWER[raw])[keep]
+    return text, np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
+
 
+def _texts(spaced: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given stretches of a buffer as strings."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    letters = spaced[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
 
-def _exact_counts(bits):
+
+def _count_batch(langs: pa.Array, phrases: pa.Array, n_words: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([langs, phrases, pa.array(np.full(len(counts), n_words, np.int32)), pa.array(counts)], schema=_COUNTS_ARROW)
+
+
+def _exact_counts(bitmaps: Broadcast):
     """A mapInArrow function that counts the surviving phrases by text, and all words as the empty phrase."""
-    lengths = tuple(range(1, LONGEST + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,15 +281,17 @@ def _exact_counts(bits):
             offsets, data, salts = _buffers(batch)
             langs = batch.column("lang")
             for words in _word_groups(offsets, data):
+                if not len(words.rows):
+                    continue
                 rows, totals = np.unique(words.rows, return_counts=True)
-                yield _count_batch([langs[r].as_py() for r in rows], [""] * len(rows), 0, totals)
-                for n, hashes, first in _phrases(words, salts, LONGEST, bits.value, lengths):
+                yield _count_batch(langs.take(pa.array(rows)), pa.array([""] * len(rows)), 0, totals)
+                spaced, begins = _spaced(words, data)
+                for n, hashes, first in _phrases(words, salts, LONGEST, bitmaps.value):
                     _, one, counts = np.unique(hashes, return_index=True, return_counts=True)
                     for at in range(0, len(one), ROWS_TOGETHER):
                         some = first[one[at : at + ROWS_TOGETHER]]
-                        spans = zip(words.starts[some].tolist(), words.ends[some + n - 1].tolist(), strict=True)
-                        texts = [b" ".join(_LOWER[data[lo:hi]].tobytes().split()).decode() for lo, hi in spans]
-                        yield _count_batch([langs[r].as_py() for r in words.rows[some]], texts, n, counts[at : at + ROWS_TOGETHER])
+                        texts = _texts(spaced, begins[some], begins[some + n] - 1)
+                        yield _count_batch(langs.take(pa.array(words.rows[some])), texts, n, counts[at : at + ROWS_TOGETHER])
 
     return run
 
@@ -270,15 +311,14 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = FEWEST_PARTITIONS + size // PARTITION_BYTES
 
-    def search(lengths, bits=None, known=()):
-        dealt = texts.mapInArrow(_summaries(lengths, parts, bits, known), _SUMMARY)
-        ordered = dealt.repartition(parts, "part").sortWithinPartitions("part", "is_summary")
-        return _bitmap(ordered.mapInArrow(_survivors(min_count), "item long"))
+    def search(lengths: tuple[int, ...], bitmaps: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        dealt = texts.mapInArrow(_summaries(lengths, parts, spark.sparkContext.broadcast(bitmaps)), _SUMMARY)
+        ordered = dealt.repartitionById(parts, F.col("part")).sortWithinPartitions("part", "is_summary")
+        survivors = save(spark, ordered.mapInArrow(_survivors(min_count), "item long"), "phrase-survivors")
+        return bitmaps | dict.fromkeys(lengths, _bitmap(survivors))
 
-    short = search((1, 2))
-    shared = spark.sparkContext.broadcast(short)
-    both = spark.sparkContext.broadcast(short | search((3, 4), shared, (1, 2)))
-    counted = texts.mapInArrow(_exact_counts(both), _COUNTS)
+    bitmaps = search((3, 4), search((1, 2), {}))
+    counted = texts.mapInArrow(_exact_counts(spark.sparkContext.broadcast(bitmaps)), _COUNTS)
     exact = counted.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
     return save(spark, exact.filter((F.col("n") >= min_count) | (F.col("n_words") == 0)), "phrase-counts")
 
@@ -321,7 +361,11 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     covered = F.expr(f"cast(longer as decimal(19, 0)) * 100 >= cast(a as decimal(19, 0)) * {COVERED_PCT}")
     kept = best.join(inner, ["lang", "phrase"], "left").filter(F.col("longer").isNull() | ~covered)
 
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # the best of a language are among the best of each of its parts, so no task sorts all its phrases
+    best_first = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    in_part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(TOP_PARTS))).orderBy(*best_first)
+    kept = kept.withColumn("rank", F.row_number().over(in_part)).filter(F.col("rank") <= top)
+    order = Window.partitionBy("lang").orderBy(*best_first)
     ranked = kept.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
     totals = counts.filter("n_words = 0").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from atelier.llm import phrases
@@ -95,6 +96,14 @@ def test_summaries_lose_no_frequent_item():
     assert len(survivors) <= summary.capacity
 
 
+def test_rare_items_do_not_survive():
+    items = np.split(np.arange(300_000), range(10_002, 300_000, 10_002))
+    n = len(items)
+    rows = [[0] * (n + 1), [False] + [True] * n, [300_000] + [0] * n, [[], *items], [[], *map(np.ones_like, items)]]
+    batch = pa.record_batch([pa.array(c, t) for c, t in zip(rows, phrases._SUMMARY_ARROW.types, strict=True)], schema=phrases._SUMMARY_ARROW)
+    assert sum(found.num_rows for found in phrases._survivors(30)(iter([batch]))) == 0
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, 0, "")]])
 def test_no_words(spark, rows):
     assert phrases.collocations(spark.createDataFrame(rows, SCHEMA)).collect() == []
