@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from atelier.functions.text import strict_slug
 from atelier.operators.customers import is_email
 from atelier.operators.inventory import stock_count_forms
-from atelier.operators.orders import read_csv_lines, write_orders_csv
+from atelier.operators.orders import place_orders, read_csv_lines, write_orders_csv
 from atelier.plans.checkout import place_checkouts
 from atelier.sources.tables import Shop
 
@@ -25,6 +25,19 @@ def test_stock_count_may_begin_with_space(spark):
     assert [r.seq for r in stock_count_forms(rows).collect()] == [1]
 
 
+def test_payloads_are_read_once(spark):
+    # made-up checkouts for the test
+    payload = '[{"product_id": 5, "quantity": 2, "product_price": "3.50"}]'
+    rows = [(1, 7, 9, "COMPLETED", payload), (2, 7, 9, "COMPLETED", "[]"), (3, 8, 9, "PENDING", payload)]
+    checkouts = spark.createDataFrame(rows, "seq long, user_id long, address_id long, status string, payload string").withColumn("ts", F.lit(None).cast("timestamp_ntz"))
+    out = place_orders(checkouts, spark.createDataFrame([], "order_id string"))
+    plans = [out[name]._jdf.queryExecution().optimizedPlan().toString() for name in ("placed", "lines", "rejects")]
+    assert [r.seq for r in out["placed"].collect()] == [1]
+    assert [(r.seq, r.product_id, r.quantity) for r in out["lines"].collect()] == [(1, 5, 2)]
+    assert [(r.seq, r.reason) for r in out["rejects"].collect()] == [(2, "empty cart")]
+    assert not any("parse" in plan.lower() for plan in plans)
+
+
 def test_csv_lines_keep_spaces_quotes_and_breaks(spark, tmp_path):
     # made-up names for the test
     names = {
