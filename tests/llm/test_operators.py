@@ -290,6 +290,17 @@ def test_token_counts(spark, docs, rows, empty, tmp_path):
     assert token_scan.count_tokens(spark, str(tmp_path / "e")).count() == 0
 
 
+def test_short_token_files(spark, docs, rows, tmp_path):
+    path = tmp_path / "t"
+    places = token_scan.write_tokens(docs.repartition(3), str(path), block=1000, width=2)
+    got = places.join(token_scan.count_tokens(spark, str(path), block=1000, width=2), ["file", "document"]).collect()
+    want = collections.Counter((r[0], len(encoder().ids(r[1])) // 4) for r in rows)
+    assert collections.Counter((r.doc_id, r.n_tokens) for r in got) == want and all(r.closed for r in got)
+    # two bytes an id, and at most a block of padding a file
+    ids, files = sum(n + 1 for _, n in want.elements()), list(path.glob("part=ids/part-*"))
+    assert len(files) == 4 and sum(f.stat().st_size for f in files) <= 2 * (ids * 1000 / 999 + 1000 * len(files))
+
+
 def test_token_files_are_read_in_ranges(spark, tmp_path):
     # ids made up for this test; the last document is not closed
     rng = np.random.default_rng(3)
