@@ -7,15 +7,18 @@ shingles come first here. Most texts have only shingles of their own there and
 leave the join at once.
 
 1. Documents with equal sets become one set.
-2. Shingles are counted by ranges of their hash. Those of one set only are
-   dropped; the rest go back to their sets, which choose their prefixes.
+2. About three eighths of each set, its head, are gathered by ranges of their
+   hash. Similar sets share at least a quarter of their heads, so a set with
+   fewer shingles there that any other set has leaves the join.
+3. All shingles of the remaining sets are counted in the same way. Those of one
+   set only are dropped; the rest go back to their sets, which choose their prefixes.
    Shingles found in a large part of a bounded sample are ordered last and
    are not gathered by range. Such an order never changes the result.
-3. Sets of equal size and prefix form a group. Groups are compared with a few
+4. Sets of equal size and prefix form a group. Groups are compared with a few
    hubs first, then all sets that share a prefix shingle but no component yet
    are compared, where enough shingles follow the shared one. Pairs inside a
    component are not made, as they cannot change it.
-4. All comparisons are exact set intersections.
+5. All comparisons are exact set intersections.
 
 The shingles are 48-bit hashes within a pair of sets.
 """
@@ -39,6 +42,9 @@ SIMILARITY = 75  # percent
 # Shingles held by this share of a sample of so many sets are ordered last.
 SAMPLE_SETS, COMMON_SHARE = 2000, 0.01
 RANGE_SHINGLES = 1_000_000
+# Bits of the table that names the sets left after their heads are compared; a power of two.
+# A set that falls on another one's bit stays too, which only costs time.
+CHOSEN_SLOTS = 1 << 25
 # Texts are turned into sets in slices of about so many bytes.
 SLICE_BYTES = 2 << 20
 # Groups are first compared with one hub for each of the so many smallest hashes among their shared shingles.
@@ -141,17 +147,51 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(16)) & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)
 
 
-def _deal_shingles(common: np.ndarray, parts: int):
-    """Shingles of each distinct set, packed by range of the hash; common ones by their set."""
+def _least_overlap(sizes: np.ndarray) -> np.ndarray:
+    """The fewest shingles that a set has in common with a similar one, which is also the latter's least size."""
+    return -(-SIMILARITY * sizes // 100)
+
+
+def _least_in_heads(sizes: np.ndarray) -> np.ndarray:
+    """How many shingles the heads of two similar sets share, by the size of the smaller one."""
+    return 1 + sizes // 8
+
+
+def _in_head(sizes: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """Which shingles of sorted sets lie in their heads, where common shingles come last.
+
+    Of a set of n shingles at most n - _least_overlap(n) are missing in a similar
+    one, so a head with that many and k more holds the first k of those in common.
+    """
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    rare = np.concatenate([np.zeros(1, np.int64), np.cumsum(~often)])
+    before = rare[:-1] - np.repeat(rare[starts], sizes)
+    place = np.arange(len(often)) - np.repeat(starts, sizes)
+    place = np.where(often, np.repeat(rare[ends] - rare[starts], sizes) + place - before, before)
+    return place < np.repeat(sizes - _least_overlap(sizes) + _least_in_heads(sizes), sizes)
+
+
+def _deal_shingles(common: np.ndarray, parts: int, chosen: np.ndarray | None = None):
+    """Shingles of each distinct set, packed by range of the hash; common ones by their set.
+
+    With a table of chosen sets, all shingles of these; without one, the heads of all sets.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             flat, sizes, names = _sets(batch)
             first = np.zeros(len(names), bool)
             first[np.unique(names, return_index=True)[1]] = True
+            if chosen is not None:
+                slots = names & (CHOSEN_SLOTS - 1)
+                first &= (chosen[slots >> 6] >> (slots & 63) & 1).astype(bool)
             keep = np.repeat(first, sizes)
             flat, owner, size = flat[keep], np.repeat(names, sizes)[keep], np.repeat(sizes, sizes)[keep]
             often = np.isin(flat, common) if len(common) else np.zeros(len(flat), bool)
+            if chosen is None:
+                head = _in_head(sizes[first], often)
+                flat, owner, size, often = flat[head], owner[head], size[head], often[head]
             rows = list(_pack(_part(flat[~often], parts), False, owner[~often], size[~often], flat[~often], None))
             rows += _pack(_part(mix(owner[often].view(np.uint64)), parts), True, owner[often], size[often], flat[often], None)
             if rows:
@@ -191,6 +231,29 @@ def _count_range(parts: int):
     return run
 
 
+def _choose_sets(table: pa.Table) -> pa.Table:
+    """Sets whose heads hold as many shingles of other sets as those of similar ones must."""
+    names, sizes, shingles, _ = _unpack(table)
+    order = np.lexsort((shingles, names))
+    names, sizes, shingles = names[order], sizes[order].astype(np.int64), shingles[order]
+    new = np.ones(len(names), bool)
+    new[1:] = (np.diff(shingles) != 0) | (np.diff(names) != 0)
+    names, at, shared = np.unique(names[new], return_index=True, return_counts=True)
+    sizes = sizes[new][at]
+    enough = shared >= _least_in_heads(_least_overlap(sizes))
+    return pa.table({"set_id": names[enough], "size": sizes[enough]})
+
+
+def _chosen_table(sets: DataFrame) -> np.ndarray:
+    """A table of fixed size with one bit set for each of the sets."""
+    slot = F.col("set_id").bitwiseAND(F.lit(CHOSEN_SLOTS - 1))
+    slots = sets.select(F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+    words = slots.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+    table = np.zeros(CHOSEN_SLOTS // 64, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return table
+
+
 _CANDIDATE = "set_id long, size long, prefix array<long>, shared array<long>, bits array<long>"
 
 
@@ -236,8 +299,14 @@ def common_shingles(docs: DataFrame, sets: DataFrame) -> np.ndarray:
 def candidate_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Sets that may link to another one: ``set_id``, ``size``, ``prefix``, ``shared`` and the parity ``bits`` of the latter."""
     total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    parts = total // RANGE_SHINGLES + 1
-    dealt = docs.mapInArrow(_deal_shingles(common_shingles(docs, sets), parts), _PACKED)
+    parts, common = total // RANGE_SHINGLES + 1, common_shingles(docs, sets)
+    heads = docs.mapInArrow(_deal_shingles(common, parts), _PACKED).groupBy("part").applyInArrow(_count_range(parts), _PACKED)
+    similar = save(docs.sparkSession, heads.groupBy("part").applyInArrow(_choose_sets, "set_id long, size long"), "shingle-heads")
+    chosen = _chosen_table(similar)
+    # the sets chosen, and the share of all others that falls on their bits
+    left = similar.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] + total * int(np.bitwise_count(chosen).sum()) // CHOSEN_SLOTS
+    parts = left // RANGE_SHINGLES + 1
+    dealt = docs.mapInArrow(_deal_shingles(common, parts, chosen), _PACKED)
     counted = dealt.groupBy("part").applyInArrow(_count_range(parts), _PACKED)
     return counted.groupBy("part").applyInArrow(_choose_prefixes, _CANDIDATE)
 

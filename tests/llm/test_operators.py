@@ -290,6 +290,24 @@ def test_token_counts(spark, docs, rows, empty, tmp_path):
     assert token_scan.count_tokens(spark, str(tmp_path / "e")).count() == 0
 
 
+def test_heads_of_similar_sets_share_enough():
+    rng = np.random.default_rng(7)
+    common = np.arange(0, 1000, 9)
+    for _ in range(3000):
+        n = int(rng.integers(1, 120))
+        whole = np.sort(rng.choice(1000, n, replace=False))
+        # both sets lack shingles of the union, up to a quarter of it
+        gone = rng.permutation(n)[: n - -(-ngram_join.SIMILARITY * n // 100)]
+        cut = int(rng.integers(0, len(gone) + 1))
+        pair = [np.delete(whole, gone[:cut]), np.delete(whole, gone[cut:])]
+        sizes = np.array([len(x) for x in pair])
+        head = ngram_join._in_head(sizes, np.isin(np.concatenate(pair), common))
+        heads = [x[h] for x, h in zip(pair, np.split(head, sizes[:1]), strict=True)]
+        shared = len(np.intersect1d(*heads))
+        assert (shared >= ngram_join._least_in_heads(ngram_join._least_overlap(sizes))).all()
+        assert all(len(h) <= 3 * len(x) / 8 + 2 for h, x in zip(heads, pair, strict=True))
+
+
 def test_short_token_files(spark, docs, rows, tmp_path):
     path = tmp_path / "t"
     places = token_scan.write_tokens(docs.repartition(3), str(path), block=1000, width=2)
