@@ -81,6 +81,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
             yield batch.slice(at, stop - at)
             at = stop
+    # worker processes stay for later work and would hold on to the buffers of the texts
+    pa.default_memory_pool().release_unused()
 
 
 def _name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

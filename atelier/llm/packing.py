@@ -45,6 +45,8 @@ def cut_pieces(path: str | None = None, capacity: int = CAPACITY):
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # worker processes are used again and hold on to the buffers of earlier work
+        pa.default_memory_pool().release_unused()
         encode = encoder(path).ids
         for batch in batches:
             columns = [[], [], [], [], []]

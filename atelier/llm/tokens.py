@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import tiktoken
@@ -25,7 +25,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _CUT = re.compile(r" (?=\S)")
 # The fast encoder's pattern search runs out of stack on far longer white space.
 _LONG_SPACE = re.compile(r"\s{10000}")
-_REMEMBERED = 400_000
+_REMEMBERED = 50_000
 _LONGEST = 40
 
 
@@ -46,13 +46,19 @@ class Encoder:
         code = _byte_of_character()
         ranks = {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._bpe = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._plain = Tokenizer.from_file(path)
-        self._plain.encode_special_tokens = True
+        self._path = path
         self._known: dict[str, bytes] = {}
         self._added = {token: np.array([i], "<u4").tobytes() for token, i in special.items()}
         longest_first = sorted(special, key=len, reverse=True)
         self._marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if special else None
 
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        """The library's own tokenizer, loaded for the first text that needs it, as it takes much memory."""
+        plain = Tokenizer.from_file(self._path)
+        plain.encode_special_tokens = True
+        return plain
+
     def _encode(self, part: str) -> bytes:
         if len(part) >= 10_000 and _LONG_SPACE.search(part):
             return np.array(self._plain.encode(part, add_special_tokens=False).ids, "<u4").tobytes()

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from atelier.llm import tokens
 from atelier.llm.tokens import VOCABULARY, encoder
 
 
@@ -13,3 +14,20 @@ from atelier.llm.tokens import VOCABULARY, encoder
 def test_long_white_space(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     assert np.frombuffer(encoder().ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_second_tokenizer_is_loaded_only_for_long_white_space(monkeypatch):
+    loaded = []
+
+    class Watched:
+        @staticmethod
+        def from_file(path):
+            loaded.append(path)
+            return Tokenizer.from_file(path)
+
+    monkeypatch.setattr(tokens, "Tokenizer", Watched)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    fresh = tokens.Encoder(path)
+    assert fresh.ids("two words  and <|endoftext|>") and not loaded
+    assert fresh.ids(" " * 20_000) and fresh.ids("\n" * 20_000)
+    assert loaded == [path]
