@@ -1,10 +1,11 @@
-"""Token ids of whole texts for byte-level BPE vocabularies, fast on repeated words.
+"""Token ids of whole texts for byte-level BPE vocabularies.
 
 The ids are those of the ``tokenizers`` library for the same vocabulary file,
 which adds no tokens around a text but gives an added token that the text
-spells out, such as an end-of-text mark, its own id. A text is cut before each space that a word follows;
-byte-level BPE never merges across such a place, so each part is encoded once
-and remembered.
+spells out, such as an end-of-text mark, its own id. A text is encoded in one
+call, as a call for each word costs more than the encoding. Only texts with very
+long white space are cut, before each space that a word follows; byte-level BPE
+never merges across such a place.
 """
 
 from __future__ import annotations
@@ -22,11 +23,9 @@ VOCABULARY = "byte_bpe_50k.json"
 # Splits text before byte-pair merging; part of the vocabulary's definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CUT = re.compile(r" (?=\S)")
+_CUT = re.compile(r"(?= \S)")
 # The fast encoder's pattern search runs out of stack on far longer white space.
-_LONG_SPACE = re.compile(r"\s{10000}")
-_REMEMBERED = 50_000
-_LONGEST = 40
+_LONG_SPACE = re.compile(r"(?<!\s)\s{10000}")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -47,7 +46,6 @@ class Encoder:
         ranks = {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._bpe = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._path = path
-        self._known: dict[str, bytes] = {}
         self._added = {token: np.array([i], "<u4").tobytes() for token, i in special.items()}
         longest_first = sorted(special, key=len, reverse=True)
         self._marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if special else None
@@ -59,10 +57,11 @@ class Encoder:
         plain.encode_special_tokens = True
         return plain
 
-    def _encode(self, part: str) -> bytes:
-        if len(part) >= 10_000 and _LONG_SPACE.search(part):
-            return np.array(self._plain.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        return np.array(self._bpe.encode_ordinary(part), "<u4").tobytes()
+    def _fast(self, text: str) -> bytes:
+        return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
+
+    def _slow(self, text: str) -> bytes:
+        return np.array(self._plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a text, where added tokens have their own."""
@@ -76,18 +75,9 @@ class Encoder:
         """The ids of a text, where added tokens are spelled out like any other text."""
         if not text:
             return b""
-        first, *rest = _CUT.split(text)
-        known, out = self._known, [self._encode(first)]
-        for word in rest:
-            ids = known.get(word)
-            if ids is None:
-                ids = self._encode(" " + word)
-                if len(word) <= _LONGEST:
-                    if len(known) >= _REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        if not _LONG_SPACE.search(text):
+            return self._fast(text)
+        return b"".join(self._slow(part) if _LONG_SPACE.search(part) else self._fast(part) for part in _CUT.split(text))
 
 
 @cache

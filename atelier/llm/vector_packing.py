@@ -68,7 +68,8 @@ def fill_sequences(demands: np.ndarray, limits: Limits, divisible: bool = False)
         room, parts = np.array(limits), []
         while True:
             score = left @ (room / size**2)
-            fits = waiting & (left <= room).all(axis=1)
+            # limit by limit, which is much faster than comparing rows of three
+            fits = np.logical_and.reduce([waiting, *(need <= most for need, most in zip(left.T, room, strict=True))])
             whole = fits.any()
             space = min(room[0], room[2])
             if not whole and not (divisible and waiting.any() and space and room[1]):
